@@ -56,7 +56,7 @@ def _norm(value, dtype):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
-    if value is pd.NaT:
+    if value is pd.NaT or value is pd.NA:
         return None
     if isinstance(dtype, T.ArrayType):
         return tuple(_norm(v, dtype.elementType) for v in list(value))
