@@ -121,3 +121,30 @@ def test_dropped_lines_are_counted(spark):
     kept = hr.emp_csv_read(spark, tables("odd"), observation=obs).count()
     assert obs.get["kept"] == kept
     assert obs.get["dropped"] >= 0
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_daily_active_devices_matches_sql(spark, tables_name):
+    assert_matches_sql(logs.daily_active_devices(spark, tables(tables_name)), tables(tables_name),
+                       logs.DAILY_ACTIVE_DEVICES_SQL)
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_startup_buckets_against_python(spark, tables_name):
+    import datetime as dt
+    rows = []
+    for r in _lines(tables_name, "/landing/applog/").itertuples():
+        t = r.line.strip()
+        if not (t.startswith("{") and t.endswith("}")):
+            continue
+        try:
+            obj = json.loads(t)
+        except ValueError:
+            continue
+        mid, ts = obj.get("mid"), obj.get("ts")
+        if (isinstance(obj, dict) and obj.get("type") == "startup" and isinstance(mid, str) and mid
+                and isinstance(ts, (int, float)) and not isinstance(ts, bool)):
+            when = dt.datetime.fromtimestamp(int(ts) / 1000, dt.timezone.utc)
+            rows.append((when.strftime("%Y-%m-%d--%H%M"), r.file_path, r.line_no, mid, int(ts), r.line))
+    expected = pd.DataFrame(rows, columns=["bucket", "file_path", "line_no", "mid", "ts_ms", "line"])
+    assert_same_rows(logs.startup_time_buckets(spark, tables(tables_name)), expected)
