@@ -1,0 +1,72 @@
+"""A keyed table kept up to date by micro-batches, stored as versioned Parquet snapshots.
+
+Parquet has no MERGE and a folder cannot be overwritten while it is read, so every batch writes
+a new snapshot version: the previous version merged with the batch.  Version ``n`` is built from
+the latest version committed by an earlier batch, so processing batch ``n`` again (a replay after
+a failure) rebuilds the same snapshot -- replays leave the table unchanged.  A one-row commit is
+appended to ``_commits`` only after the snapshot is written; readers use the latest commit.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class SnapshotTable:
+    """Versioned keyed table under ``root``; ``merge(previous_or_None, batch)`` gives the new
+    content, and ``partition_by`` (optional) lays each snapshot out by a column."""
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                 partition_by: str | None = None):
+        self.spark, self.root, self.merge, self.partition_by = spark, root.rstrip("/"), merge, partition_by
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long, path string, schema string").json(
+                f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        row = commits.agg(F.max("version")).first()
+        return None if row is None else row[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        return None if v is None else self._load(v)
+
+    def _load(self, version: int) -> DataFrame:
+        # Read with the schema stored at commit time, so partition columns keep their types.
+        row = self._commits().where(F.col("version") == version).select("schema").first()
+        schema = StructType.fromJson(json.loads(row[0]))
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v={version}").select(*schema.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge ``batch`` into the version before ``batch_id`` and commit it as ``batch_id``."""
+        prev_v = self.latest_version(before=batch_id)
+        prev = None if prev_v is None else self._load(prev_v)
+        merged = self.merge(prev, batch)
+        target = f"{self.root}/v={int(batch_id)}"
+        writer = merged.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(target)
+        (self.spark.createDataFrame([(int(batch_id), target, merged.schema.json())],
+                                    "version long, path string, schema string").coalesce(1)
+         .write.mode("append").json(f"{self.root}/_commits"))
+        return self._load(int(batch_id))
+
+
+def union_prev(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if prev is None else prev.unionByName(batch.select(*prev.columns))
