@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.common import top_n_per_group
@@ -14,14 +14,8 @@ from lakeshore.sources.landing import split_fields
 EMP_COLUMNS = ("empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno")
 
 
-def parse_employees(lines: DataFrame, line: str = "line", observation: Observation | None = None) -> DataFrame:
-    """Typed employees from 'empno,ename,job,mgr,hiredate,sal,comm,deptno' lines (lenient).
-
-    A line must have exactly eight fields; empno, mgr and deptno are integers, sal and comm
-    decimals, empty mgr or comm become null.  Lines with another field count, a typed field
-    that does not parse, or an empty empno, sal or deptno are dropped; an ``observation`` (if
-    given) counts kept and dropped lines as a side effect of the scan.
-    """
+def _typed_employees(lines: DataFrame, line: str) -> DataFrame:
+    """Every line typed, with ``_ok`` telling whether it is a well-formed employee."""
     f = split_fields(F.col(line), ",")
     raw = {name: F.get(f, i) for i, name in enumerate(EMP_COLUMNS)}
 
@@ -38,11 +32,23 @@ def parse_employees(lines: DataFrame, line: str = "line", observation: Observati
         bad_type = bad_type | ((raw[name] != "") & cols[name].isNull())
     ok = ((F.size(f) == 8) & cols["empno"].isNotNull() & cols["sal"].isNotNull()
           & cols["deptno"].isNotNull() & ~bad_type)
-    out = lines.select(*[c.alias(n) for n, c in cols.items()], F.coalesce(ok, F.lit(False)).alias("_ok"))
-    if observation is not None:
-        out = out.observe(observation, F.count_if("_ok").alias("kept"),
-                          F.count_if(~F.col("_ok")).alias("dropped"))
-    return out.where("_ok").drop("_ok")
+    return lines.select(*[c.alias(n) for n, c in cols.items()], F.coalesce(ok, F.lit(False)).alias("_ok"))
+
+
+def parse_employees(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Typed employees from 'empno,ename,job,mgr,hiredate,sal,comm,deptno' lines (lenient).
+
+    A line must have exactly eight fields; empno, mgr and deptno are integers, sal and comm
+    decimals, empty mgr or comm become null.  Lines with another field count, a typed field
+    that does not parse, or an empty empno, sal or deptno are dropped.
+    """
+    return _typed_employees(lines, line).where("_ok").drop("_ok")
+
+
+def employee_line_counts(lines: DataFrame, line: str = "line") -> DataFrame:
+    """One row: how many employee lines were kept and how many dropped as malformed."""
+    return _typed_employees(lines, line).agg(F.count_if("_ok").alias("kept"),
+                                             F.count_if(~F.col("_ok")).alias("dropped"))
 
 
 def parse_departments(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators.common import top_n_per_group
@@ -95,10 +95,16 @@ def sum_arrays(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
             .select(*keys, F.transform("_s", lambda s: s["v"]).alias(col)))
 
 
-def observe_counts(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach metrics that are computed as a side effect of whatever action runs ``df``."""
-    obs = Observation(name)
-    return df.observe(obs, *[c.alias(k) for k, c in (metrics or {"rows": F.count(F.lit(1))}).items()]), obs
+def write_with_counts(df: DataFrame, path: str, counts_path: str, fmt: str = "parquet", **metrics: Column) -> DataFrame:
+    """Write ``df`` and store metrics of what was written (default: the row count) as a one-row
+    table; the metrics are computed from the written files, so they describe exactly the output.
+    Returns the metrics row as a DataFrame."""
+    df.write.mode("overwrite").format(fmt).save(path)
+    written = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    aggs = [c.alias(k) for k, c in (metrics or {"rows": F.count(F.lit(1))}).items()]
+    counts = written.agg(*aggs)
+    counts.coalesce(1).write.mode("overwrite").json(counts_path)
+    return df.sparkSession.read.json(counts_path)
 
 
 def sql_over_frames(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:

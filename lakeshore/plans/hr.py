@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators import hr as ops
+from lakeshore.session import work_path
 from lakeshore.sources.landing import DEPT_FILE, EMP_FILES, landing_lines
 
 
-def employees(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    return ops.parse_employees(landing_lines(spark, tables_dir, EMP_FILES), observation=observation)
+def employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.parse_employees(landing_lines(spark, tables_dir, EMP_FILES))
 
 
 def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,10 +18,18 @@ def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.parse_departments(lines.where(lines.file_path == DEPT_FILE))
 
 
-def emp_csv_read(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Typed employee rows read leniently: malformed lines are skipped (and counted by the
-    optional ``observation`` as 'kept' and 'dropped' once the result is computed)."""
-    return employees(spark, tables_dir, observation)
+def emp_csv_read(spark: SparkSession, tables_dir: str, counts_path: str | None = None) -> DataFrame:
+    """Typed employee rows read leniently: malformed lines are skipped, and the kept and dropped
+    line counts are stored as a one-row table."""
+    lines = landing_lines(spark, tables_dir, EMP_FILES)
+    (ops.employee_line_counts(lines).coalesce(1).write.mode("overwrite")
+     .json(counts_path or work_path(spark, "metrics", "emp_csv_read")))
+    return ops.parse_employees(lines)
+
+
+def emp_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept and dropped employee lines."""
+    return ops.employee_line_counts(landing_lines(spark, tables_dir, EMP_FILES))
 
 
 def department_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import movies as ops
@@ -70,11 +70,11 @@ def movie_data_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     }
     loaded = {}
     for name, (df, key) in sources.items():
-        obs = Observation(name)
-        back = write_clustered(spark, df, f"{root}/{name}", key, observation=obs)
+        expected = df.count()
+        back = write_clustered(spark, df, f"{root}/{name}", key)
         written = back.count()
-        if written != obs.get["n"]:
-            raise RuntimeError(f"snapshot {name}: wrote {obs.get['n']} rows, read back {written}")
+        if written != expected:
+            raise RuntimeError(f"snapshot {name}: {expected} source rows, read back {written}")
         loaded[name] = back
     return ops.attach_tags(loaded["movies"], loaded["tags"])
 

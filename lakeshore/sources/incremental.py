@@ -13,7 +13,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -44,10 +44,11 @@ def pull_increment(spark: SparkSession, source: DataFrame, ts_col: str, store: s
     cursor = read_cursor(spark, store, default_cursor)
     rows = source.where((F.col(ts_col) >= F.lit(cursor).cast("timestamp"))
                         & (F.col(ts_col) < F.lit(until).cast("timestamp")))
-    obs = Observation("pull")
     target = os.path.join(out_path, f"pull-{uuid.uuid4().hex}")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(target)
-    if obs.get["n"] > 0:
+    rows.write.mode("errorifexists").parquet(target)
+    written = spark.read.schema(rows.schema).parquet(target)
+    # The count of a written Parquet folder comes from its file footers.
+    if written.count() > 0:
         write_cursor(spark, store, until)
         cursor = until
-    return spark.read.schema(rows.schema).parquet(target), cursor
+    return written, cursor

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,14 +35,14 @@ def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, c
              .dropDuplicatesWithinWatermark(["file_path", "line_no"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"app_log_{batch_id}")
         routed = logs.validate_logs(batch).select("file_path", "line_no", "topic", "reject_reason", "line")
-        routed = routed.observe(obs, F.count_if(F.col("topic") != logs.REJECTED).alias("valid"),
-                                F.count_if(F.col("topic") == logs.REJECTED).alias("rejected"))
-        routed.write.mode("overwrite").partitionBy("topic").parquet(batch_path(f"{out_root}/lines", batch_id))
-        m = obs.get
-        (spark.createDataFrame([(int(batch_id), int(m.get("valid", 0)), int(m.get("rejected", 0)))],
-                               "batch_id long, valid long, rejected long")
+        target = batch_path(f"{out_root}/lines", batch_id)
+        routed.write.mode("overwrite").partitionBy("topic").parquet(target)
+        # Counts come from the batch as written (a small read of one batch folder).
+        written = spark.read.schema(routed.schema).parquet(target)
+        (written.agg(F.count_if(F.col("topic") != logs.REJECTED).alias("valid"),
+                     F.count_if(F.col("topic") == logs.REJECTED).alias("rejected"))
+         .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "valid", "rejected")
          .coalesce(1).write.mode("overwrite").json(batch_path(f"{out_root}/counts", batch_id)))
 
     return run_batches(lines, handle, checkpoint, name=None)

@@ -65,10 +65,11 @@ def test_sum_arrays_pads_shorter_arrays(spark):
     assert got == {"k": [11, 22, 3], "j": [5]}
 
 
-def test_observe_and_sql_over_frames(spark, emp, dept):
-    observed, obs = rel.observe_counts(emp, "rows")
-    observed.write.format("noop").mode("overwrite").save()
-    assert obs.get["rows"] == 4
+def test_write_with_counts_and_sql_over_frames(spark, emp, dept, scratch_dir):
+    counts = rel.write_with_counts(emp, f"{scratch_dir}/emp", f"{scratch_dir}/counts",
+                                   rows=F.count(F.lit(1)), paid=F.count("sal"))
+    row = counts.first()
+    assert (row.rows, row.paid) == (4, 3)
     out = rel.sql_over_frames(spark, "SELECT d.dname, max(e.sal) AS m FROM e JOIN d USING (deptno) GROUP BY d.dname",
                               e=emp, d=dept)
     assert {r.dname: r.m for r in out.collect()} == {"X": 100.0, "Y": 200.0}

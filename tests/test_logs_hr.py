@@ -7,7 +7,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import Observation
 
 from conftest import assert_matches_sql, assert_same_rows, tables
 from lakeshore.plans import hr, logs
@@ -116,11 +115,12 @@ def test_video_etl_against_python(spark, tables_name):
     assert_same_rows(logs.video_etl(spark, tables(tables_name)), expected)
 
 
-def test_dropped_lines_are_counted(spark):
-    obs = Observation("emp")
-    kept = hr.emp_csv_read(spark, tables("odd"), observation=obs).count()
-    assert obs.get["kept"] == kept
-    assert obs.get["dropped"] >= 0
+def test_dropped_lines_are_counted(spark, scratch_dir):
+    kept = hr.emp_csv_read(spark, tables("odd"), counts_path=f"{scratch_dir}/counts").count()
+    row = spark.read.json(f"{scratch_dir}/counts").first()
+    lines = spark.read.parquet(f"{tables('odd')}/landing_lines.parquet") \
+        .where("file_path LIKE '/landing/hr/emp-%'").dropDuplicates(["file_path", "line_no"]).count()
+    assert row.kept == kept and row.kept + row.dropped == lines
 
 
 @pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
