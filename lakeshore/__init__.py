@@ -14,3 +14,12 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (grouped and per-partition pandas functions, user
+# aggregates) are shipped with the task by value, so executors need not have this package
+# installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -8,6 +8,7 @@ that sends a large share of all readings is still spread over many tasks.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,36 +175,89 @@ def newest_versions(arrivals: DataFrame, versions: int = 3) -> DataFrame:
     return ranked.select("sensor_id", "ts", "temperature", F.col("version_rank").cast("int"))
 
 
-def _rising_alerts(pdf: pd.DataFrame, min_rise: float, hold_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["ts_us", "temperature"], kind="mergesort")
-    out, prev, deadline = [], None, None
-    sensor = pdf["sensor_id"].iloc[0] if len(pdf) else None
-    for ts, temp in zip(pdf["ts_us"].to_numpy(), pdf["temperature"].to_numpy()):
-        if deadline is not None and ts >= deadline:
-            out.append(deadline)
-            deadline = None
-        change = None if prev is None else temp - prev
-        if change is not None and change > min_rise and deadline is None:
-            deadline = int(ts) + hold_us
-        elif change is not None and change < 0:
-            deadline = None
-        prev = temp
-    if deadline is not None:
-        out.append(deadline)
-    return pd.DataFrame({"sensor_id": [sensor] * len(out), "alert_us": out})
-
-
-def rising_alerts(readings: DataFrame, min_rise: float = 0.1, hold_seconds: float = 1.0) -> DataFrame:
+def _segment_arms(seg: np.ndarray, ts: np.ndarray, hold_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Arming rises of complete segments: positions of every arm and whether it is the last arm
+    of its segment.  Rows are rises sorted by (segment, ts); within a segment the first rise
+    arms, and each later arm is the first rise at or after the previous deadline."""
+    n = len(ts)
+    codes = np.concatenate(([0], np.cumsum(seg[1:] != seg[:-1])))
+    uniq = np.unique(ts)
+    key = codes * (len(uniq) + 2) + np.searchsorted(uniq, ts)
+    seg_end = np.searchsorted(codes, codes, side="right")
+    active = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))) if n else np.zeros(0, np.int64)
+    arms, last = [], []
+    while active.size:
+        target = codes[active] * (len(uniq) + 2) + np.searchsorted(uniq, ts[active] + hold_us)
+        nxt = np.searchsorted(key, target, side="left")
+        more = nxt < seg_end[active]
+        arms.append(active)
+        last.append(~more)
+        active = nxt[more]
+    if not arms:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    return np.concatenate(arms), np.concatenate(last)
+
+
+def _segment_alerts(hold_us: int):
+    """Turn partitions of rises, sorted by (sensor, segment, ts), into alerts.  A segment may
+    span Arrow batches, so the rows of the batch's last segment are carried to the next one."""
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            same = (pdf["sensor_id"] == pdf["sensor_id"].iloc[-1]) & (pdf["seg"] == pdf["seg"].iloc[-1])
+            cut = len(pdf) - int(same.sum())
+            carry = pdf.iloc[cut:].reset_index(drop=True)
+            yield _alerts_of(pdf.iloc[:cut], hold_us)
+        if carry is not None and len(carry):
+            yield _alerts_of(carry, hold_us)
+    return run
+
+
+def _alerts_of(pdf: pd.DataFrame, hold_us: int) -> pd.DataFrame:
+    sensor, seg = pdf["sensor_id"].to_numpy(), pdf["seg"].to_numpy()
+    seg = np.cumsum(np.concatenate(([False], (sensor[1:] != sensor[:-1]) | (seg[1:] != seg[:-1]))))
+    ts = pdf["ts_us"].to_numpy(np.int64)
+    pos, last = _segment_arms(seg, ts, hold_us)
+    deadline = ts[pos] + hold_us
+    next_fall = pdf["next_fall_us"].to_numpy(np.float64)[pos]
+    fires = ~last | np.isnan(next_fall) | (next_fall >= deadline)
+    return pd.DataFrame({"sensor_id": pdf["sensor_id"].to_numpy()[pos][fires], "alert_us": deadline[fires]})
+
+
+def rising_alerts(readings: DataFrame, min_rise: float = 0.1, hold_seconds: float = 1.0,
+                  bucket_seconds: int = 60) -> DataFrame:
     """Alerts when a sensor keeps rising: a rise over ``min_rise`` arms a timer for
     ``hold_seconds`` (if none is armed), a fall cancels it, and an expiry alerts at the deadline.
 
-    The timer is a sequential state machine per sensor, run in ``applyInPandas`` over each
-    sensor's readings in (ts, temperature) order.
+    Per sensor the readings are taken in (ts, temperature) order.  A fall leaves the sensor
+    disarmed whatever came before, so the runs between falls are independent, and readings that
+    neither rise by more than ``min_rise`` nor fall never change the timer.  The job therefore
+    keeps only rises and falls, cuts each sensor at its falls into segments (a fall and the rises
+    after it), and runs the timer per segment in parallel: inside a segment every arm fires,
+    because the next arm waits for its deadline, except the last, which fires unless the fall
+    that ends the segment comes strictly before its deadline.  A segment's rises each add more
+    than ``min_rise`` degrees, so its size is bounded by the temperature span, not by how many
+    readings a sensor sends.
     """
     hold_us = int(hold_seconds * 1_000_000)
-    rows = valued(readings).select("sensor_id", F.unix_micros("ts").alias("ts_us"), "temperature")
-    alerts = rows.groupBy("sensor_id").applyInPandas(
-        lambda pdf: _rising_alerts(pdf, min_rise, hold_us), "sensor_id string, alert_us long")
+    changes = reading_changes(readings.select("sensor_id", "ts", "temperature").distinct(), bucket_seconds)
+    events = (changes.where((F.col("change") > min_rise) | (F.col("change") < 0))
+              .select("sensor_id", "ts", "temperature", F.unix_micros("ts").alias("ts_us"),
+                      F.when(F.col("change") < 0, F.unix_micros("ts")).alias("fall_us")))
+    b = time_bucket("ts", bucket_seconds)
+    events = last_non_null(events, ["sensor_id"], ["ts", "temperature"], "fall_us", b, "seg")
+    backwards = events.withColumn("neg_us", -F.col("ts_us")).withColumn("neg_t", -F.col("temperature"))
+    events = last_non_null(backwards, ["sensor_id"], ["neg_us", "neg_t"], "fall_us",
+                           F.floor(F.col("neg_us") / (bucket_seconds * 1_000_000)).cast("long"), "next_fall_us")
+    rises = (events.where(F.col("fall_us").isNull())
+             .select("sensor_id", F.coalesce("seg", F.lit(-(2 ** 63))).alias("seg"), "ts_us",
+                     F.col("next_fall_us").cast("double").alias("next_fall_us")))
+    alerts = (rises.repartition("sensor_id", "seg").sortWithinPartitions("sensor_id", "seg", "ts_us")
+              .mapInPandas(_segment_alerts(hold_us), "sensor_id string, alert_us long"))
     return alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
 
 

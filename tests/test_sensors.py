@@ -92,6 +92,62 @@ def test_rising_alerts_against_python(spark, tables_name):
     assert_same_rows(jobs.rising_alerts(spark, tables(tables_name)), _rising_python(_file_order(tables_name)))
 
 
+def _readings_frame(spark, rows):
+    return spark.createDataFrame(rows, "sensor_id string, ms long, temperature double") \
+        .selectExpr("sensor_id", "timestamp_millis(ms) AS ts", "temperature")
+
+
+def test_rising_alerts_edge_rows(spark):
+    """Deadline ties, a fall just before and exactly at the deadline, same-millisecond readings,
+    repeats and null temperatures."""
+    from lakeshore.operators.sensors import rising_alerts
+    rows = [
+        # a: rise at 0 arms (deadline 1000); rise at 1000 fires and re-arms; end of input fires 2000
+        ("a", -5, 10.0), ("a", 0, 11.0), ("a", 500, 11.05), ("a", 1000, 12.0),
+        # b: arm at 0, a fall at 999 cancels; arm at 1500, a fall exactly at the deadline fires first
+        ("b", -5, 10.0), ("b", 0, 11.0), ("b", 999, 10.5), ("b", 1500, 11.0), ("b", 2500, 9.0),
+        # c: same millisecond, ordered by temperature: 20 -> 20.5 is a rise, the repeat counts once
+        ("c", 0, 20.5), ("c", 0, 20.0), ("c", 0, 20.5), ("c", 100, None), ("c", 200, 20.6),
+        # d: a single reading and a flat line never alert
+        ("d", 0, 1.0), ("e", 0, 1.0), ("e", 10, 1.05), ("e", 20, 1.1),
+    ]
+    got = sorted((r.sensor_id, r.alert_ts) for r in rising_alerts(_readings_frame(spark, rows)).collect())
+    expected = pd.DataFrame(rows, columns=["sensor_id", "ms", "temperature"])
+    expected["ts"] = pd.to_datetime(expected["ms"], unit="ms")
+    want = _rising_python(expected[["sensor_id", "ts", "temperature"]])
+    assert got == sorted((s, t.to_pydatetime()) for s, t in zip(want["sensor_id"], want["alert_ts"]))
+    assert [(s, t.microsecond // 1000 + t.second * 1000) for s, t in got] == [
+        ("a", 1000), ("a", 2000), ("b", 2500), ("c", 1000)]
+
+
+def test_rising_alerts_random_walks_with_small_batches(spark):
+    """Random walks (many rises and flats, few falls) with Arrow batches of a few rows, so that
+    segments are carried from one batch to the next."""
+    import random
+    from lakeshore.operators.sensors import rising_alerts
+    rnd = random.Random(7)
+    rows = []
+    for sensor in ["s1", "s2", "s3"]:
+        ms, temp = 0, 50.0
+        for _ in range(400):
+            ms += rnd.choice([0, 1, 50, 200, 400, 900, 1000, 1500])
+            temp = round(temp + rnd.choice([-0.3, 0.0, 0.05, 0.1, 0.2, 0.5, 0.5, 1.0]), 2)
+            rows.append((sensor, ms, temp))
+    prev = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = rising_alerts(_readings_frame(spark, rows)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
+    expected = pd.DataFrame(rows, columns=["sensor_id", "ms", "temperature"])
+    expected["ts"] = pd.to_datetime(expected["ms"], unit="ms")
+    want = _rising_python(expected[["sensor_id", "ts", "temperature"]])
+    assert len(want) > 20
+    key = ["sensor_id", "alert_ts"]
+    pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[key],
+                                  want.sort_values(key).reset_index(drop=True)[key], check_dtype=False)
+
+
 def test_threshold_rules_on_small_rows(spark):
     """First readings never alert; a threshold of 0 removes the rule; controls apply at their time."""
     from lakeshore.operators.sensors import threshold_jumps
