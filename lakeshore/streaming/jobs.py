@@ -1,5 +1,5 @@
-"""Streaming forms of the jobs: app-log ingest, daily active devices, running counts, latest
-reading per sensor and hot items.
+"""Streaming forms of the jobs: app-log ingest, start-up time buckets, daily active devices,
+running counts, latest reading per sensor and hot items.
 
 Each ``start_*`` function starts a query over a folder of landed files and returns its handle;
 with the default available-now trigger the query drains the folder and stops, and running it
@@ -54,6 +54,26 @@ def read_app_log_topics(spark: SparkSession, out_root: str) -> DataFrame:
             .select("file_path", "line_no", "topic", "reject_reason", "line"))
 
 
+def start_startup_buckets(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                          pattern: str = "yyyy-MM-dd--HHmm", max_files_per_trigger: int | None = None,
+                          copy_window: str = "1 hour") -> StreamingQuery:
+    """Stream start-up records into one folder per time bucket of their own event time.
+
+    Spark's file sink writes the folders and records every committed file in its own log under
+    ``out_dir``; a restart with the same checkpoint resumes after the last committed batch, and a
+    replayed batch does not add files twice (readers of ``out_dir`` see only committed files).
+    Redelivered copies of a line within ``copy_window`` are dropped by the stream's state.
+    """
+    lines = (file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+             .where(F.col("file_path").startswith(APPLOG_FOLDER))
+             .withWatermark("received_at", copy_window)
+             .dropDuplicatesWithinWatermark(["file_path", "line_no"]))
+    rows = logs.time_bucketed(logs.startup_records(lines), pattern)
+    return (rows.writeStream.format("parquet").partitionBy("bucket")
+            .option("path", out_dir).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def _min_first_start(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     return union_prev(prev, batch).groupBy("log_date", "mid").agg(F.min("first_start").alias("first_start"))
 

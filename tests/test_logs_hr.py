@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, assert_same_rows, tables
 from lakeshore.plans import hr, logs
@@ -147,4 +149,9 @@ def test_startup_buckets_against_python(spark, tables_name):
             when = dt.datetime.fromtimestamp(int(ts) / 1000, dt.timezone.utc)
             rows.append((when.strftime("%Y-%m-%d--%H%M"), r.file_path, r.line_no, mid, int(ts), r.line))
     expected = pd.DataFrame(rows, columns=["bucket", "file_path", "line_no", "mid", "ts_ms", "line"])
-    assert_same_rows(logs.startup_time_buckets(spark, tables(tables_name)), expected)
+    out = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "out")
+    assert_same_rows(logs.startup_time_buckets(spark, tables(tables_name), out_dir=out), expected)
+    # The written folders hold the same rows, each under the folder of its own bucket.
+    written = spark.read.parquet(out).withColumn("folder", F.regexp_extract(F.input_file_name(), "bucket=([^/]+)/", 1))
+    assert written.where("folder != bucket").count() == 0
+    assert_same_rows(written.select(*expected.columns), expected)

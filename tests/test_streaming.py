@@ -51,6 +51,30 @@ def test_app_log_ingest_resumes_without_loss_or_repeats(spark):
     assert counts[0] + counts[1] == got.count()
 
 
+def test_startup_bucket_stream_resumes_without_duplicate_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-buckets-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    pieces = _split("landing_lines", 4)
+    _land(landing, pieces[:2])
+    _run(jobs.start_startup_buckets(spark, landing, out, ckpt, max_files_per_trigger=1))
+    _land(landing, pieces[2:], start=2)
+    _run(jobs.start_startup_buckets(spark, landing, out, ckpt, max_files_per_trigger=1))
+    # The same checkpoint with nothing new lands no further files.
+    before = sorted(p for p in _data_files(out))
+    _run(jobs.start_startup_buckets(spark, landing, out, ckpt, max_files_per_trigger=1))
+    assert sorted(_data_files(out)) == before
+    got = spark.read.parquet(out)
+    want = logs.startup_time_buckets(spark, tables(SF))
+    assert_same_rows(got.select(*want.columns), want.toPandas())
+    folders = {os.path.basename(os.path.dirname(p)) for p in before}
+    assert folders == {f"bucket={r.bucket}" for r in want.select("bucket").distinct().collect()}
+
+
+def _data_files(root: str) -> list[str]:
+    return [os.path.join(d, f) for d, _, files in os.walk(root) if "_spark_metadata" not in d
+            for f in files if f.endswith(".parquet")]
+
+
 def test_daily_active_devices_stream_matches_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-dau-")
     landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
