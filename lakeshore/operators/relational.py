@@ -99,11 +99,11 @@ def write_with_counts(df: DataFrame, path: str, counts_path: str, fmt: str = "pa
     """Write ``df`` and store metrics of what was written (default: the row count) as a one-row
     table; the metrics are computed from the written files, so they describe exactly the output.
     Returns the metrics row as a DataFrame."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
     written = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
     aggs = [c.alias(k) for k, c in (metrics or {"rows": F.count(F.lit(1))}).items()]
     counts = written.agg(*aggs)
-    counts.coalesce(1).write.mode("overwrite").json(counts_path)
+    counts.coalesce(1).write.json(counts_path)
     return df.sparkSession.read.json(counts_path)
 
 

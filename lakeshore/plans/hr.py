@@ -22,7 +22,7 @@ def emp_csv_read(spark: SparkSession, tables_dir: str, counts_path: str | None =
     """Typed employee rows read leniently: malformed lines are skipped, and the kept and dropped
     line counts are stored as a one-row table."""
     lines = landing_lines(spark, tables_dir, EMP_FILES)
-    (ops.employee_line_counts(lines).coalesce(1).write.mode("overwrite")
+    (ops.employee_line_counts(lines).coalesce(1).write
      .json(counts_path or work_path(spark, "metrics", "emp_csv_read")))
     return ops.parse_employees(lines)
 

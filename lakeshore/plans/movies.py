@@ -58,8 +58,8 @@ FROM g JOIN a ON g.movie_id = a.movie_id WHERE genre <> '' QUALIFY rank <= 10
 
 
 def movie_data_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load movies, ratings and tags into clustered snapshot tables (replacing the previous
-    ones), check the written row counts, and return every movie with its distinct tags."""
+    """Load movies, ratings and tags into new clustered snapshot tables, check the written row
+    counts, and return every movie with its distinct tags."""
     root = out_dir or work_path(spark, "snapshots", "movies")
     feedback = read_table(spark, tables_dir, "movie_feedback")
     sources = {

@@ -192,7 +192,7 @@ def user_column_copy(spark: SparkSession, tables_dir: str, columns=("user_name",
     from lakeshore.operators.cells import copy_columns
     narrow = copy_columns(read_table(spark, tables_dir, "shop_users"), "user_id", list(columns))
     path = table_path or work_path(spark, "tables", "shop_user_names")
-    narrow.write.mode("overwrite").parquet(path)
+    narrow.write.parquet(path)
     return spark.read.schema(narrow.schema).parquet(path)
 
 

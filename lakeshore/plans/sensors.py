@@ -87,7 +87,7 @@ def reading_levels(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     (null temperatures under an empty level) and returned as read back."""
     labelled = ops.with_levels(_readings(spark, tables_dir))
     path = out_dir or work_path(spark, "outputs", "reading_levels")
-    labelled.write.mode("overwrite").partitionBy("level").parquet(path)
+    labelled.write.partitionBy("level").parquet(path)
     return spark.read.schema(labelled.schema).parquet(path).select(*labelled.columns)
 
 
@@ -104,7 +104,7 @@ def freezing_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     output (the cold ones), and the alert output is returned as read back."""
     split = ops.freezing_split(_readings(spark, tables_dir))
     path = out_dir or work_path(spark, "outputs", "freezing")
-    split.write.mode("overwrite").partitionBy("output").parquet(path)
+    split.write.partitionBy("output").parquet(path)
     back = spark.read.schema(split.schema).parquet(path)
     return back.where(F.col("output") == "alert").select("sensor_id", "ts", "temperature")
 

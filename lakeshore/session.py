@@ -71,8 +71,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared folder; ``fresh`` adds a unique run component."""
+def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
+    """A new path under the shared folder: ``fresh`` (the default) adds a unique run component,
+    so a run never writes over what another run wrote."""
     path = os.path.join(checkpoint_root(spark), "lakeshore", *parts)
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)

@@ -21,7 +21,7 @@ def publish(spark: SparkSession, messages: DataFrame, target: str, fmt: str = "p
         (messages.write.format("kafka").option("kafka.bootstrap.servers", target)
          .options(**(options or {})).save())
         return messages
-    messages.write.mode("overwrite").partitionBy("topic").format(fmt).options(**(options or {})).save(target)
+    messages.write.partitionBy("topic").format(fmt).options(**(options or {})).save(target)
     return spark.read.schema(messages.schema).format(fmt).load(target).select(*messages.columns)
 
 

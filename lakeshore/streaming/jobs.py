@@ -19,15 +19,15 @@ from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
 from lakeshore.sources.tables import parse_text_time
-from lakeshore.streaming.runner import batch_path, file_stream, run_batches
+from lakeshore.streaming.runner import file_stream, read_batches, run_batches, write_batch_once
 from lakeshore.streaming.state_table import SnapshotTable, union_prev
 
 
 def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, copy_window: str = "1 hour") -> StreamingQuery:
-    """Validate app-log lines as they land and route them: valid lines under ``lines/.../topic=
-    topic_start|topic_event``, rejected ones under ``topic=rejected`` with their reason, and per
-    batch the valid/rejected counts under ``counts``.  Redelivered copies of a line arriving
+    """Validate app-log lines as they land and route them: each batch's lines under ``lines``
+    with their ``topic`` (topic_start, topic_event, or rejected with its reason), and per batch
+    the valid/rejected counts under ``counts``.  Redelivered copies of a line arriving
     within ``copy_window`` of each other are dropped by the stream's de-duplication state."""
     lines = (file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
              .where(F.col("file_path").startswith(APPLOG_FOLDER))
@@ -36,24 +36,29 @@ def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = logs.validate_logs(batch).select("file_path", "line_no", "topic", "reject_reason", "line")
-        target = batch_path(f"{out_root}/lines", batch_id)
-        routed.write.mode("overwrite").partitionBy("topic").parquet(target)
+        target = write_batch_once(spark, f"{out_root}/lines", batch_id,
+                                  lambda path: routed.sortWithinPartitions("topic").write.parquet(path))
         # Counts come from the batch as written (a small read of one batch folder).
         written = spark.read.schema(routed.schema).parquet(target)
-        (written.agg(F.count_if(F.col("topic") != logs.REJECTED).alias("valid"),
-                     F.count_if(F.col("topic") == logs.REJECTED).alias("rejected"))
-         .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "valid", "rejected")
-         .coalesce(1).write.mode("overwrite").json(batch_path(f"{out_root}/counts", batch_id)))
+        counts = (written.agg(F.count_if(F.col("topic") != logs.REJECTED).alias("valid"),
+                              F.count_if(F.col("topic") == logs.REJECTED).alias("rejected"))
+                  .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "valid", "rejected"))
+        write_batch_once(spark, f"{out_root}/counts", batch_id, lambda path: counts.coalesce(1).write.json(path))
 
     return run_batches(lines, handle, checkpoint, name=None)
 
 
 def read_app_log_topics(spark: SparkSession, out_root: str) -> DataFrame:
     """All routed lines written so far, one row per (file_path, line_no)."""
-    return (spark.read.parquet(f"{out_root}/lines").dropDuplicates(["file_path", "line_no"])
+    return (read_batches(spark, f"{out_root}/lines").dropDuplicates(["file_path", "line_no"])
             .select("file_path", "line_no", "topic", "reject_reason", "line"))
 
 
+def read_app_log_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The valid and rejected line counts of every committed batch."""
+    return read_batches(spark, f"{out_root}/counts", "json", "batch_id long, valid long, rejected long")
+
+
 def start_startup_buckets(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                           pattern: str = "yyyy-MM-dd--HHmm", max_files_per_trigger: int | None = None,
                           copy_window: str = "1 hour") -> StreamingQuery:
@@ -93,7 +98,7 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
         table = devices.apply(firsts, batch_id)
         hourly = (table.groupBy("log_date", F.date_format("first_start", "HH").alias("log_hour"))
                   .agg(F.count(F.lit(1)).alias("devices")))
-        hourly.write.mode("overwrite").parquet(batch_path(f"{out_root}/hourly", batch_id))
+        write_batch_once(spark, f"{out_root}/hourly", batch_id, lambda path: hourly.write.parquet(path))
 
     return run_batches(lines, handle, checkpoint)
 
@@ -159,7 +164,7 @@ def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n_per_group(batch, ["window_end"],
                                  [F.col("views").desc(), F.col("category_id"), F.col("item_id")], n)
-        (ranked.select("window_end", "category_id", "item_id", "views", F.col("rank").cast("int"))
-         .write.mode("overwrite").parquet(batch_path(out_root, batch_id)))
+        out = ranked.select("window_end", "category_id", "item_id", "views", F.col("rank").cast("int"))
+        write_batch_once(spark, out_root, batch_id, lambda path: out.write.parquet(path))
 
     return run_batches(counts, handle, checkpoint, output_mode="append")

@@ -2,17 +2,24 @@
 
 A job reads a folder as a file stream (new files are picked up once each, tracked in the
 checkpoint), transforms it with the same operators as the batch jobs, and writes each
-micro-batch through ``foreachBatch``.  Sinks write one folder per batch id and overwrite it, so
-a batch replayed after a failure replaces its own output instead of adding to it.
+micro-batch through ``foreachBatch``.  Sinks never write over earlier output: each attempt at a
+batch writes a new folder, and a one-row commit naming that folder is appended to ``_commits``
+once it is complete.  A batch replayed after a failure finds its commit and is skipped, and
+readers take exactly one committed folder per batch id, so replays neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+_COMMITS = "batch_id long, path string"
+
 
 def file_stream(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
                 max_files_per_trigger: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
@@ -41,5 +48,40 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return writer.foreachBatch(handle).start()
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
+def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """(batch_id, path) of every committed batch under ``root``, one path per batch id."""
+    try:
+        commits = spark.read.schema(_COMMITS).json(f"{root.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+    return commits.groupBy("batch_id").agg(F.min("path").alias("path"))
+
+
+def write_batch_once(spark: SparkSession, root: str, batch_id: int, write: Callable[[str], None]) -> str:
+    """Write one batch's output under ``root`` unless the batch is already committed.
+
+    ``write(path)`` writes the output to a new folder; the folder is committed afterwards.
+    Returns the committed folder of the batch.
+    """
+    commits = committed_batches(spark, root)
+    if commits is not None:
+        done = commits.where(F.col("batch_id") == int(batch_id)).select("path").first()
+        if done is not None:
+            return done[0]
+    target = f"{root.rstrip('/')}/batch-{int(batch_id)}-{uuid.uuid4().hex}"
+    write(target)
+    (spark.createDataFrame([(int(batch_id), target)], _COMMITS).coalesce(1)
+     .write.mode("append").json(f"{root.rstrip('/')}/_commits"))
+    return target
+
+
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+    """The committed output of every batch under ``root`` (one attempt per batch id)."""
+    commits = committed_batches(spark, root)
+    paths = [] if commits is None else [r.path for r in commits.orderBy("batch_id").collect()]
+    if not paths:
+        return None
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(paths)

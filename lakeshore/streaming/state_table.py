@@ -2,14 +2,16 @@
 
 Parquet has no MERGE and a folder cannot be overwritten while it is read, so every batch writes
 a new snapshot version: the previous version merged with the batch.  Version ``n`` is built from
-the latest version committed by an earlier batch, so processing batch ``n`` again (a replay after
-a failure) rebuilds the same snapshot -- replays leave the table unchanged.  A one-row commit is
-appended to ``_commits`` only after the snapshot is written; readers use the latest commit.
+the latest version committed by an earlier batch and written to a new folder; a one-row commit is
+appended to ``_commits`` only after the snapshot is written, and readers use the latest commit.
+Processing batch ``n`` again (a replay after a failure) finds version ``n`` committed and leaves
+the table unchanged; nothing is ever written over.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -48,17 +50,22 @@ class SnapshotTable:
 
     def _load(self, version: int) -> DataFrame:
         # Read with the schema stored at commit time, so partition columns keep their types.
-        row = self._commits().where(F.col("version") == version).select("schema").first()
-        schema = StructType.fromJson(json.loads(row[0]))
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={version}").select(*schema.names)
+        row = (self._commits().where(F.col("version") == version)
+               .agg(F.min_by(F.struct("path", "schema"), F.col("path")).alias("c")).first()[0])
+        schema = StructType.fromJson(json.loads(row["schema"]))
+        return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``batch`` into the version before ``batch_id`` and commit it as ``batch_id``."""
+        """Merge ``batch`` into the version before ``batch_id`` and commit it as ``batch_id``
+        (unless that version is already committed)."""
+        commits = self._commits()
+        if commits is not None and commits.where(F.col("version") == int(batch_id)).first() is not None:
+            return self._load(int(batch_id))
         prev_v = self.latest_version(before=batch_id)
         prev = None if prev_v is None else self._load(prev_v)
         merged = self.merge(prev, batch)
-        target = f"{self.root}/v={int(batch_id)}"
-        writer = merged.write.mode("overwrite")
+        target = f"{self.root}/v={int(batch_id)}/attempt={uuid.uuid4().hex}"
+        writer = merged.write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)

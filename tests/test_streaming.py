@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, tables
 from lakeshore.plans import clickstream, logs, sensors, social
 from lakeshore.streaming import jobs
-from lakeshore.streaming.runner import file_stream
+from lakeshore.streaming.runner import file_stream, read_batches, write_batch_once
 from lakeshore.streaming.state_table import SnapshotTable, union_prev
 
 SF = "sf0.01"
@@ -47,7 +47,7 @@ def test_app_log_ingest_resumes_without_loss_or_repeats(spark):
     _run(jobs.start_app_log_ingest(spark, landing, out, ckpt, max_files_per_trigger=1))
     got = jobs.read_app_log_topics(spark, out)
     assert_same_rows(got, logs.app_log_lines(spark, tables(SF)).toPandas())
-    counts = spark.read.json(f"{out}/counts").agg(F.sum("valid"), F.sum("rejected")).first()
+    counts = jobs.read_app_log_counts(spark, out).agg(F.sum("valid"), F.sum("rejected")).first()
     assert counts[0] + counts[1] == got.count()
 
 
@@ -123,7 +123,7 @@ def test_hot_items_stream_emits_closed_windows(spark):
     flush["click_product_id"] = 1
     _land(landing, pieces + [pa.Table.from_pandas(flush, schema=pieces[0].schema, preserve_index=False)])
     _run(jobs.start_hot_items(spark, landing, out, ckpt, max_files_per_trigger=1))
-    got = spark.read.parquet(out).where(F.col("window_end") < F.lit("2029-01-01").cast("timestamp"))
+    got = read_batches(spark, out).where(F.col("window_end") < F.lit("2029-01-01").cast("timestamp"))
     want = clickstream.hot_items(spark, tables(SF)).toPandas()
     assert_same_rows(got.select("window_end", "category_id", "item_id", "views", "rank"), want)
 
@@ -139,3 +139,15 @@ def test_snapshot_merge_is_idempotent(spark):
     table.apply(b1, 1)
     assert sorted(map(tuple, table.read().collect())) == first == [(1, 5), (2, 1), (3, 7)]
     assert pd.DataFrame(first).shape == (3, 2)
+
+
+def test_replayed_batch_is_written_once(spark):
+    root = tempfile.mkdtemp(prefix="batches-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    again = spark.createDataFrame([(9, "z")], "k int, v string")
+    p0 = write_batch_once(spark, f"{root}/out", 0, lambda path: first.write.parquet(path))
+    # A replay of batch 0 finds its commit and writes nothing.
+    assert write_batch_once(spark, f"{root}/out", 0, lambda path: again.write.parquet(path)) == p0
+    write_batch_once(spark, f"{root}/out", 1, lambda path: again.write.parquet(path))
+    got = sorted(tuple(r) for r in read_batches(spark, f"{root}/out").collect())
+    assert got == [(1, "a"), (2, "b"), (9, "z")]
