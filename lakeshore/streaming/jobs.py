@@ -1,5 +1,5 @@
 """Streaming forms of the jobs: app-log ingest, start-up time buckets, daily active devices,
-running counts, latest reading per sensor and hot items.
+running counts, latest reading per sensor, rising-temperature alerts and hot items.
 
 Each ``start_*`` function starts a query over a folder of landed files and returns its handle;
 with the default available-now trigger the query drains the folder and stops, and running it
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lakeshore.operators import clickstream, logs, sensors, social
 from lakeshore.operators.common import top_n_per_group
@@ -146,6 +147,33 @@ def start_sensor_latest(spark: SparkSession, readings_dir: str, table_root: str,
     return run_batches(readings, lambda b, i: table.apply(sensors.latest_per_sensor(b), i), checkpoint)
 
 
+def start_rising_alerts(spark: SparkSession, readings_dir: str, out_root: str, checkpoint: str,
+                        delay: str = "15 minutes", min_rise: float = 0.1, hold_seconds: float = 1.0,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Rising-temperature alerts over a stream of readings, with each sensor's timer, last
+    reading and not yet ordered readings kept in the query's state store (so they survive
+    restarts).  Each batch writes its alerts under ``alerts`` and, as a side output, every
+    handled reading with its change under ``changes``.  ``delay`` bounds how far out of order
+    readings may arrive; readings later than that are skipped."""
+    readings = (file_stream(spark, readings_dir, max_files_per_trigger=max_files_per_trigger)
+                .where(F.col("temperature").isNotNull())
+                .withWatermark("ts", delay)
+                .select("sensor_id", "ts", F.unix_micros("ts").alias("ts_us"), "temperature"))
+    steps = readings.groupBy("sensor_id").applyInPandasWithState(
+        sensors.rising_timer_step(min_rise, hold_seconds), sensors.RISING_OUTPUT, sensors.RISING_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch.where(F.col("kind") == "alert").select(
+            "sensor_id", F.timestamp_micros("ts_us").alias("alert_ts"))
+        changes = batch.where(F.col("kind") == "change").select(
+            "sensor_id", F.timestamp_micros("ts_us").alias("ts"), "temperature", "change")
+        write_batch_once(spark, f"{out_root}/alerts", batch_id, lambda path: alerts.write.parquet(path))
+        write_batch_once(spark, f"{out_root}/changes", batch_id, lambda path: changes.write.parquet(path))
+
+    return run_batches(steps, handle, checkpoint)
+
+
 def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpoint: str, delay: str = "1 day",
                     size: str = "1 hour", slide: str = "5 minutes", n: int = 3,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -128,6 +128,27 @@ def test_hot_items_stream_emits_closed_windows(spark):
     assert_same_rows(got.select("window_end", "category_id", "item_id", "views", "rank"), want)
 
 
+def test_rising_alerts_stream_survives_restart_and_matches_batch(spark):
+    from lakeshore.operators.sensors import reading_changes, rising_alerts
+    root = tempfile.mkdtemp(prefix="stream-rising-")
+    landing, out, ckpt = f"{root}/landing", f"{root}/out", f"{root}/ckpt"
+    pieces = _split("sensor_readings", 4)
+    # A made-up reading far in the future moves the watermark past every real reading and timer.
+    flush = pieces[0].slice(0, 1).to_pandas()
+    flush["sensor_id"], flush["ts"], flush["temperature"] = "flush", pd.Timestamp("2030-01-01"), 0.0
+    flush_table = pa.Table.from_pandas(flush, schema=pieces[0].schema, preserve_index=False)
+    _land(landing, pieces[:2])
+    _run(jobs.start_rising_alerts(spark, landing, out, ckpt, max_files_per_trigger=1))
+    _land(landing, pieces[2:] + [flush_table], start=2)
+    _run(jobs.start_rising_alerts(spark, landing, out, ckpt, max_files_per_trigger=1))
+    readings = spark.read.parquet(os.path.join(tables(SF), "sensor_readings.parquet"))
+    got = read_batches(spark, f"{out}/alerts").where(F.col("sensor_id") != "flush")
+    assert_same_rows(got, rising_alerts(readings).toPandas())
+    changes = read_batches(spark, f"{out}/changes").where(F.col("sensor_id") != "flush")
+    want = reading_changes(readings.where(F.col("temperature").isNotNull()).distinct())
+    assert_same_rows(changes, want.toPandas())
+
+
 def test_snapshot_merge_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="snap-")
     table = SnapshotTable(spark, root, lambda p, b: union_prev(p, b).groupBy("k").agg(F.max("v").alias("v")))
