@@ -16,7 +16,7 @@ from lakeshore.operators import clickstream as ops
 from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.session import work_path
-from lakeshore.sinks.files import write_partitioned, write_report
+from lakeshore.sinks.files import replace_version, write_partitioned, write_report
 from lakeshore.sources.tables import read_table, visit_actions
 
 
@@ -248,10 +248,19 @@ FROM c QUALIFY rank <= 3
 
 def visit_partitioned_write(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                             files_per_partition: int = 3) -> DataFrame:
-    """Rewrite the visit log as a table partitioned by day, at most three files per day."""
+    """Rewrite the visit log as a table partitioned by day, at most three files per day.
+
+    The table at ``table_path`` (by default one in the work folder) is versioned: each run
+    writes a new version, which replaces the previous one for readers."""
     visits = read_table(spark, tables_dir, "visit_actions")
-    path = table_path or work_path(spark, "tables", "visit_actions_by_day")
-    return write_partitioned(spark, visits, path, "action_date", files_per_partition)
+    root = table_path or work_path(spark, "tables", "visit_actions_by_day", fresh=False)
+    written = {}
+
+    def write(path: str) -> None:
+        written["df"] = write_partitioned(spark, visits, path, "action_date", files_per_partition)
+
+    replace_version(spark, root, write)
+    return written["df"]
 
 
 VISIT_PARTITIONED_WRITE_SQL = "SELECT * FROM visit_actions"

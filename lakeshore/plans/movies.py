@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators import movies as ops
 from lakeshore.operators import search
 from lakeshore.session import work_path
-from lakeshore.sinks.files import write_clustered
+from lakeshore.sinks.files import replace_version, write_clustered
 from lakeshore.sources.tables import ratings, read_table
 
 DESCRIPTION = "descri"
@@ -58,9 +58,12 @@ FROM g JOIN a ON g.movie_id = a.movie_id WHERE genre <> '' QUALIFY rank <= 10
 
 
 def movie_data_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load movies, ratings and tags into new clustered snapshot tables, check the written row
-    counts, and return every movie with its distinct tags."""
-    root = out_dir or work_path(spark, "snapshots", "movies")
+    """Load movies, ratings and tags into clustered snapshot tables, check the written row
+    counts, and return every movie with its distinct tags.
+
+    The snapshots under ``out_dir`` (by default the work folder) are versioned tables: each
+    load writes new versions, which replace the previous ones for readers."""
+    root = out_dir or work_path(spark, "snapshots", "movies", fresh=False)
     feedback = read_table(spark, tables_dir, "movie_feedback")
     sources = {
         "movies": (read_table(spark, tables_dir, "movies"), "movie_id"),
@@ -71,7 +74,9 @@ def movie_data_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     loaded = {}
     for name, (df, key) in sources.items():
         expected = df.count()
-        back = write_clustered(spark, df, f"{root}/{name}", key)
+        path = replace_version(spark, f"{root}/{name}",
+                               lambda target, df=df, key=key: write_clustered(spark, df, target, key))
+        back = spark.read.schema(df.schema).parquet(path)
         written = back.count()
         if written != expected:
             raise RuntimeError(f"snapshot {name}: {expected} source rows, read back {written}")

@@ -122,3 +122,16 @@ def test_jdbc_ranges_are_disjoint_and_cover():
         ranges = key_ranges(lo, hi, parts)
         covered = [k for b, e in ranges for k in range(b, e)]
         assert covered == list(range(lo, hi + 1))
+
+
+def test_versioned_table_replaces_without_deleting(spark, scratch_dir):
+    from lakeshore.sinks.files import current_version, replace_version
+    root = f"{scratch_dir}/table"
+    old = spark.createDataFrame([(1,)], "k int")
+    new = spark.createDataFrame([(2,), (3,)], "k int")
+    first = replace_version(spark, root, lambda path: old.write.parquet(path))
+    second = replace_version(spark, root, lambda path: new.write.parquet(path))
+    assert current_version(spark, root) == second != first
+    assert sorted(r.k for r in spark.read.parquet(current_version(spark, root)).collect()) == [2, 3]
+    # The earlier version is still there, untouched.
+    assert [r.k for r in spark.read.parquet(first).collect()] == [1]
