@@ -21,7 +21,7 @@ from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
 from lakeshore.sources.tables import parse_text_time
 from lakeshore.streaming.runner import file_stream, read_batches, run_batches, write_batch_once
-from lakeshore.streaming.state_table import SnapshotTable, union_prev
+from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 
 def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
@@ -87,8 +87,10 @@ def _min_first_start(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
 def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the devices seen per day as a keyed table (first start per device and day), updated
-    each batch, and publish the per-hour counts of first starts after each batch."""
-    devices = SnapshotTable(spark, f"{out_root}/devices", _min_first_start, partition_by="log_date")
+    each batch, and publish after each batch the per-hour counts of first starts of the days the
+    batch touched (the latest published counts of a day are its current ones).  The table is
+    split by day, so a batch rewrites only the days it touches."""
+    devices = PartitionedSnapshotTable(spark, f"{out_root}/devices", _min_first_start, "log_date")
     lines = file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger) \
         .where(F.col("file_path").startswith(APPLOG_FOLDER))
 
@@ -97,6 +99,8 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
                   .groupBy(F.date_format("event_time", "yyyy-MM-dd").alias("log_date"), "mid")
                   .agg(F.min("event_time").alias("first_start")))
         table = devices.apply(firsts, batch_id)
+        if table is None:
+            return
         hourly = (table.groupBy("log_date", F.date_format("first_start", "HH").alias("log_hour"))
                   .agg(F.count(F.lit(1)).alias("devices")))
         write_batch_once(spark, f"{out_root}/hourly", batch_id, lambda path: hourly.write.parquet(path))
@@ -105,7 +109,7 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
 
 
 def read_daily_active(spark: SparkSession, out_root: str) -> DataFrame:
-    devices = SnapshotTable(spark, f"{out_root}/devices", _min_first_start).read()
+    devices = PartitionedSnapshotTable(spark, f"{out_root}/devices", _min_first_start, "log_date").read()
     return (devices.groupBy("log_date", F.date_format("first_start", "HH").alias("log_hour"))
             .agg(F.count(F.lit(1)).alias("devices")))
 

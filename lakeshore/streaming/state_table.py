@@ -48,10 +48,14 @@ class SnapshotTable:
         v = self.latest_version() if version is None else version
         return None if v is None else self._load(v)
 
+    def commit(self, version: int):
+        """The commit row (path, schema) of ``version``."""
+        return (self._commits().where(F.col("version") == version)
+                .agg(F.min_by(F.struct("path", "schema"), F.col("path")).alias("c")).first()[0])
+
     def _load(self, version: int) -> DataFrame:
         # Read with the schema stored at commit time, so partition columns keep their types.
-        row = (self._commits().where(F.col("version") == version)
-               .agg(F.min_by(F.struct("path", "schema"), F.col("path")).alias("c")).first()[0])
+        row = self.commit(version)
         schema = StructType.fromJson(json.loads(row["schema"]))
         return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.names)
 
@@ -75,5 +79,59 @@ class SnapshotTable:
         return self._load(int(batch_id))
 
 
+class PartitionedSnapshotTable:
+    """A keyed table split by the values of one column (such as a day), each part its own
+    :class:`SnapshotTable`.
+
+    A batch rebuilds only the parts it touches, each from that part's version before the batch,
+    so the work per batch follows the batch (and the parts it touches), not the whole table; a
+    replayed batch finds its versions committed and changes nothing.  Part values become folder
+    names, so they must be plain text such as formatted dates.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                 by: str):
+        self.spark, self.root, self.merge, self.by = spark, root.rstrip("/"), merge, by
+
+    def _part(self, value: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/{self.by}-{value}", self.merge)
+
+    def _values(self) -> list[str]:
+        try:
+            index = self.spark.read.schema("value string").json(f"{self.root}/_parts")
+        except AnalysisException:
+            return []
+        return sorted(r.value for r in index.distinct().collect())
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge ``batch`` into the parts it touches; returns their new content (or None)."""
+        values = sorted(str(r[0]) for r in batch.select(self.by).distinct().collect() if r[0] is not None)
+        known = set(self._values())
+        new = [v for v in values if v not in known]
+        if new:
+            (self.spark.createDataFrame([(v,) for v in new], "value string").coalesce(1)
+             .write.mode("append").json(f"{self.root}/_parts"))
+        parts = [self._part(v).apply(batch.where(F.col(self.by) == v), batch_id) for v in values]
+        out = None
+        for part in parts:
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    def read(self) -> DataFrame | None:
+        """The latest committed version of every part, read in one scan."""
+        paths, schema = [], None
+        for value in self._values():
+            part = self._part(value)
+            version = part.latest_version()
+            if version is None:
+                continue
+            row = part.commit(version)
+            paths.append(row["path"])
+            schema = StructType.fromJson(json.loads(row["schema"]))
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+
 def union_prev(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch if prev is None else prev.unionByName(batch.select(*prev.columns))

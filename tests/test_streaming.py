@@ -15,7 +15,7 @@ from conftest import assert_same_rows, tables
 from lakeshore.plans import clickstream, logs, sensors, social
 from lakeshore.streaming import jobs
 from lakeshore.streaming.runner import file_stream, read_batches, write_batch_once
-from lakeshore.streaming.state_table import SnapshotTable, union_prev
+from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 SF = "sf0.01"
 
@@ -172,3 +172,18 @@ def test_replayed_batch_is_written_once(spark):
     write_batch_once(spark, f"{root}/out", 1, lambda path: again.write.parquet(path))
     got = sorted(tuple(r) for r in read_batches(spark, f"{root}/out").collect())
     assert got == [(1, "a"), (2, "b"), (9, "z")]
+
+
+def test_partitioned_snapshot_rewrites_only_touched_parts(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    def merge(prev, batch):
+        return union_prev(prev, batch).groupBy("day", "k").agg(F.min("v").alias("v"))
+
+    table = PartitionedSnapshotTable(spark, root, merge, "day")
+    table.apply(spark.createDataFrame([("d1", 1, 5), ("d2", 1, 7)], "day string, k int, v int"), 0)
+    table.apply(spark.createDataFrame([("d2", 1, 3), ("d2", 2, 9)], "day string, k int, v int"), 1)
+    # A replay of batch 1 changes nothing.
+    table.apply(spark.createDataFrame([("d2", 1, 3), ("d2", 2, 9)], "day string, k int, v int"), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("d1", 1, 5), ("d2", 1, 3), ("d2", 2, 9)]
+    assert SnapshotTable(spark, f"{root}/day-d1", merge).latest_version() == 0
+    assert SnapshotTable(spark, f"{root}/day-d2", merge).latest_version() == 1
