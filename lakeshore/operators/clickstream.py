@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.common import percent_tenths, split_ids, top_n, top_n_per_group
+from lakeshore.operators.scans import previous_values
 
 NO_ID = -1
 NO_LIST = "null"
@@ -71,17 +72,21 @@ def province_top_cities(visits: DataFrame, cities: DataFrame, n: int = 3) -> Dat
     return ranked.select("area", "city_id", "city_name", "clicks", F.col("rank").cast("int"))
 
 
-def page_dwell_time(visits: DataFrame) -> DataFrame:
+def page_dwell_time(visits: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Mean milliseconds from an action to the next action of the same session, per page.
 
-    A session's last action has no dwell and is left out of both the sum and the count.
-    Sessions are short (a browser visit), so the session window is a small sort per key.
+    A session's last action has no dwell and is left out of both the sum and the count.  The
+    next action is the previous one in reverse (time, page) order, found with the two-level
+    bucketed scan, so a session holding a large share of all actions is still spread over many
+    tasks (one per session and hour of its actions).
     """
-    spec = Window.partitionBy("session_id").orderBy("event_time", "page_id")
     ms = F.unix_millis(F.col("event_time"))
-    dwell = (visits.select("session_id", "page_id", "event_time")
-             .withColumn("dwell_ms", F.lead(ms).over(spec) - ms)
-             .where(F.col("dwell_ms").isNotNull()))
+    rows = visits.select("session_id", "page_id", ms.alias("ms"), (-ms).alias("neg_ms"),
+                         (-F.col("page_id")).alias("neg_page"))
+    bucket = F.floor(F.col("neg_ms") / (bucket_seconds * 1000)).cast("long")
+    nxt = previous_values(rows, ["session_id"], ["neg_ms", "neg_page"], ["ms"], bucket, "next_")
+    dwell = nxt.select("page_id", (F.col("next_ms") - F.col("ms")).alias("dwell_ms")).where(
+        F.col("dwell_ms").isNotNull())
     return dwell.groupBy("page_id").agg(F.avg("dwell_ms").alias("avg_dwell_ms"),
                                         F.count(F.lit(1)).alias("visits"))
 

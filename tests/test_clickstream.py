@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
-from conftest import assert_matches_sql, tables
+from conftest import assert_matches_sql, assert_same_rows, tables
 from lakeshore.operators import clickstream as ops
 from lakeshore.plans import clickstream as jobs
 
@@ -51,3 +52,25 @@ def test_gap_sessions_split_across_buckets(spark):
     assert got == [(1, 0, 0, 1), (1, 10, 10, 1), (1, 61, 51, 2), (1, 3590, 3529, 3),
                    (1, 3610, 20, 3), (1, 3700, 90, 4), (1, 7300, 3600, 5), (1, 7301, 1, 5),
                    (2, 5, 0, 1)]
+
+
+def test_page_dwell_time_for_one_long_session_across_buckets(spark):
+    """One session with many actions over several buckets, tied times on different pages, and a
+    second short session; compared with a plain pandas next-action pass."""
+    import random
+    from lakeshore.operators.clickstream import page_dwell_time
+    rnd = random.Random(3)
+    rows, t = [], 0
+    for _ in range(300):
+        t += rnd.choice([0, 0, 1, 5, 40, 130])
+        rows.append(("s-long", rnd.randint(1, 6), t))
+    rows += [("s-short", 2, 10), ("s-short", 3, 10), ("s-short", 1, 70)]
+    df = spark.createDataFrame(rows, "session_id string, page_id long, sec long") \
+        .selectExpr("session_id", "page_id", "timestamp_seconds(sec) AS event_time")
+    got = page_dwell_time(df, bucket_seconds=60)
+    pdf = pd.DataFrame(rows, columns=["session_id", "page_id", "sec"]).sort_values(
+        ["session_id", "sec", "page_id"], kind="mergesort")
+    pdf["dwell_ms"] = (pdf.groupby("session_id")["sec"].shift(-1) - pdf["sec"]) * 1000
+    want = (pdf.dropna(subset=["dwell_ms"]).groupby("page_id")["dwell_ms"].agg(["mean", "count"])
+            .reset_index().rename(columns={"mean": "avg_dwell_ms", "count": "visits"}))
+    assert_same_rows(got, want[["page_id", "avg_dwell_ms", "visits"]])
