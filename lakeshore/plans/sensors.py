@@ -172,6 +172,21 @@ def rising_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rising_alerts(_readings(spark, tables_dir))
 
 
+def reading_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct reading with a temperature and its change from the sensor's previous
+    reading in (ts, temperature) order (null on a sensor's first reading): the side output of
+    the rising-temperature alerts."""
+    return ops.reading_changes(_readings(spark, tables_dir))
+
+
+READING_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, ts, temperature FROM sensor_readings WHERE temperature IS NOT NULL)
+SELECT sensor_id, ts, temperature,
+       temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY ts, temperature) AS change
+FROM r
+"""
+
+
 def late_readings(spark: SparkSession, tables_dir: str, delay_seconds: float = 3.0) -> DataFrame:
     """Readings that arrive behind the watermark (greatest earlier ts minus the delay)."""
     return ops.late_rows(_arrivals(spark, tables_dir), delay_seconds)

@@ -21,6 +21,7 @@ SQL_CASES = [
     (jobs.sensor_latest_upsert, jobs.SENSOR_LATEST_UPSERT_SQL),
     (jobs.threshold_jump_alerts, jobs.THRESHOLD_JUMP_ALERTS_SQL),
     (jobs.gated_readings, jobs.GATED_READINGS_SQL),
+    (jobs.reading_changes, jobs.READING_CHANGES_SQL),
 ]
 
 
