@@ -71,3 +71,30 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
         .select(*part, "_before")
     d = d.join(summary, part)
     return d.select(*df.columns, F.coalesce("_run", "_before").alias(name))
+
+
+def nearest_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,
+                     before: str, after: str) -> DataFrame:
+    """Add ``before``: the last non-null ``value`` of the key's rows up to and including this row,
+    and ``after``: the first non-null ``value`` from this row on, both by ``order``.  One pass:
+    both come from the same per-bucket window and the same per-bucket summary."""
+    d = _prep(df, bucket)
+    part = [*keys, _B]
+    inner = Window.partitionBy(*part).orderBy(*order)
+    d = (d.withColumn("_run_b", F.last(value, ignorenulls=True).over(
+            inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+         .withColumn("_run_a", F.first(value, ignorenulls=True).over(
+            inner.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    filled = F.when(F.col(value).isNotNull(), F.struct(*order))
+    summary = d.groupBy(*part).agg(F.max_by(F.col(value), filled).alias("_blast"),
+                                   F.min_by(F.col(value), filled).alias("_bfirst"))
+    across = Window.partitionBy(*keys).orderBy(_B)
+    summary = (summary
+               .withColumn("_before", F.last("_blast", ignorenulls=True).over(
+                   across.rowsBetween(Window.unboundedPreceding, -1)))
+               .withColumn("_after", F.first("_bfirst", ignorenulls=True).over(
+                   across.rowsBetween(1, Window.unboundedFollowing)))
+               .select(*part, "_before", "_after"))
+    d = d.join(summary, part)
+    return d.select(*df.columns, F.coalesce("_run_b", "_before").alias(before),
+                    F.coalesce("_run_a", "_after").alias(after))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.common import top_n_per_group
-from lakeshore.operators.scans import last_non_null, previous_values, running_max
+from lakeshore.operators.scans import last_non_null, nearest_non_null, previous_values, running_max
 from lakeshore.operators.windows import window_aggregate
 
 DANGER, WARN = 100.0, 90.0
@@ -248,11 +248,8 @@ def rising_alerts(readings: DataFrame, min_rise: float = 0.1, hold_seconds: floa
     events = (changes.where((F.col("change") > min_rise) | (F.col("change") < 0))
               .select("sensor_id", "ts", "temperature", F.unix_micros("ts").alias("ts_us"),
                       F.when(F.col("change") < 0, F.unix_micros("ts")).alias("fall_us")))
-    b = time_bucket("ts", bucket_seconds)
-    events = last_non_null(events, ["sensor_id"], ["ts", "temperature"], "fall_us", b, "seg")
-    backwards = events.withColumn("neg_us", -F.col("ts_us")).withColumn("neg_t", -F.col("temperature"))
-    events = last_non_null(backwards, ["sensor_id"], ["neg_us", "neg_t"], "fall_us",
-                           F.floor(F.col("neg_us") / (bucket_seconds * 1_000_000)).cast("long"), "next_fall_us")
+    events = nearest_non_null(events, ["sensor_id"], ["ts", "temperature"], "fall_us",
+                              time_bucket("ts", bucket_seconds), "seg", "next_fall_us")
     rises = (events.where(F.col("fall_us").isNull())
              .select("sensor_id", F.coalesce("seg", F.lit(-(2 ** 63))).alias("seg"), "ts_us",
                      F.col("next_fall_us").cast("double").alias("next_fall_us")))

@@ -135,3 +135,20 @@ def test_versioned_table_replaces_without_deleting(spark, scratch_dir):
     assert sorted(r.k for r in spark.read.parquet(current_version(spark, root)).collect()) == [2, 3]
     # The earlier version is still there, untouched.
     assert [r.k for r in spark.read.parquet(first).collect()] == [1]
+
+
+def test_nearest_non_null_matches_a_plain_scan(spark):
+    import random
+    from pyspark.sql import functions as F
+    from lakeshore.operators.scans import nearest_non_null
+    rnd = random.Random(11)
+    rows = [(k, t, rnd.choice([None, None, None, t * 10])) for k in ["a", "b"] for t in range(60)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {(r.k, r.t): (r.before, r.after) for r in
+           nearest_non_null(df, ["k"], ["t"], "v", F.floor(F.col("t") / 7), "before", "after").collect()}
+    for k in ["a", "b"]:
+        vals = [v for kk, _, v in rows if kk == k]
+        for t in range(60):
+            before = next((x for x in reversed(vals[:t + 1]) if x is not None), None)
+            after = next((x for x in vals[t:] if x is not None), None)
+            assert got[(k, t)] == (before, after)
