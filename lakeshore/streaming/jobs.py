@@ -1,5 +1,6 @@
 """Streaming forms of the jobs: app-log ingest, start-up time buckets, daily active devices,
-running counts, latest reading per sensor, rising-temperature alerts and hot items.
+running counts, latest reading per sensor, rising-temperature alerts, wide sale rows and hot
+items.
 
 Each ``start_*`` function starts a query over a folder of landed files and returns its handle;
 with the default available-now trigger the query drains the folder and stops, and running it
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lakeshore.operators import clickstream, logs, sensors, social
+from lakeshore.operators import orders as orders_ops
 from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
@@ -178,6 +180,40 @@ def start_rising_alerts(spark: SparkSession, readings_dir: str, out_root: str, c
     return run_batches(steps, handle, checkpoint)
 
 
+SALE_COLUMNS = ["detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "sku_num",
+                "order_create_time", "detail_create_time", "province_id", "user_gender", "user_level", "user_age"]
+
+
+def start_sale_details(spark: SparkSession, orders_dir: str, details_dir: str, users: DataFrame,
+                       table_root: str, checkpoint: str, delay: str = "1 hour",
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Join the order change stream (its inserts), the order-line stream and the user table into
+    one wide sale row per line, upserted by detail_id into a keyed table split by the line's month
+    (a batch rewrites only the months it touches).
+
+    Both streams carry a watermark of ``delay`` on their own create time, which together with
+    the join's time bounds lets Spark drop join state that can no longer match; redelivered
+    copies (same change_id or detail_id) are dropped.  The upsert replaces a line's row, so a
+    replayed batch or a copy that slips through leaves one row per detail_id."""
+    orders = (file_stream(spark, orders_dir, max_files_per_trigger=max_files_per_trigger)
+              .where(F.col("op") == "INSERT")
+              .withColumn("ot", parse_text_time(F.col("create_time")))
+              .withWatermark("ot", delay).dropDuplicatesWithinWatermark(["change_id"]))
+    details = (file_stream(spark, details_dir, max_files_per_trigger=max_files_per_trigger)
+               .withColumn("dt", parse_text_time(F.col("create_time")))
+               .withWatermark("dt", delay).dropDuplicatesWithinWatermark(["detail_id"]))
+    wide = orders_ops.sale_details(orders, details, users).withColumn(
+        "detail_month", F.substring("detail_create_time", 1, 7))
+    table = PartitionedSnapshotTable(spark, table_root, _replace_by_key(["detail_id"]), "detail_month")
+    return run_batches(wide, lambda b, i: table.apply(b, i), checkpoint)
+
+
+def read_sale_details(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current wide sale rows, one per detail_id."""
+    table = PartitionedSnapshotTable(spark, table_root, _replace_by_key(["detail_id"]), "detail_month")
+    return table.read().select(*SALE_COLUMNS)
+
+
 def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpoint: str, delay: str = "1 day",
                     size: str = "1 hour", slide: str = "5 minutes", n: int = 3,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:

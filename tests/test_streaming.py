@@ -149,6 +149,23 @@ def test_rising_alerts_stream_survives_restart_and_matches_batch(spark):
     assert_same_rows(changes, want.toPandas())
 
 
+def test_sale_detail_stream_upserts_one_row_per_line(spark):
+    from lakeshore.plans import orders
+    root = tempfile.mkdtemp(prefix="stream-sales-")
+    order_dir, detail_dir, table_root, ckpt = (f"{root}/orders", f"{root}/details", f"{root}/table",
+                                               f"{root}/ckpt")
+    order_pieces, detail_pieces = _split("shop_orders", 2), _split("order_details", 2)
+    users = spark.read.parquet(os.path.join(tables(SF), "shop_users.parquet"))
+    # A delay longer than the feeds' span, so no row counts as late and the batch result is exact.
+    for i in range(2):
+        _land(order_dir, order_pieces[i:i + 1], start=i)
+        _land(detail_dir, detail_pieces[i:i + 1], start=i)
+        _run(jobs.start_sale_details(spark, order_dir, detail_dir, users, table_root, ckpt, delay="400 days"))
+    got = jobs.read_sale_details(spark, table_root)
+    assert got.count() == got.select("detail_id").distinct().count()
+    assert_same_rows(got, orders.sale_detail_wide(spark, tables(SF)).toPandas())
+
+
 def test_snapshot_merge_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="snap-")
     table = SnapshotTable(spark, root, lambda p, b: union_prev(p, b).groupBy("k").agg(F.max("v").alias("v")))
