@@ -32,6 +32,11 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-total))
 
 
+def no_trees() -> BoostedTrees:
+    """A model that scores every row one half."""
+    return BoostedTrees(*_columns([]), np.zeros(0, int), 0, 0.0)
+
+
 def fit_trees(rows: np.ndarray, labels: np.ndarray, direction: list[int], trees: int = 80, depth: int = 4,
               rate: float = 0.15, bins: int = 64, least: float = 5.0, ridge: float = 1.0) -> BoostedTrees:
     """Fit trees for a 0/1 label by logistic loss.
@@ -74,7 +79,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, direction: list[int], trees:
                 nodes[node] = [feature, cuts[feature][cut], left, right, 0.0]
         return node
 
-    for _ in range(trees if len(rows) else 0):
+    for _ in range(trees):
         chance = 1 / (1 + np.exp(-total))
         gradient, hessian = chance - labels, chance * (1 - chance)
         roots.append(grow(np.arange(len(rows)), 0, -np.inf, np.inf))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.llm.arrays import SLICE_BYTES, RollingHash, lower_ascii, mix, owners, text_slices, word_bounds
 
@@ -57,7 +58,7 @@ def simhash(data: np.ndarray, offsets: np.ndarray, hasher: RollingHash) -> np.nd
     return out
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of a text as 32 hex digits.  A null text counts as empty."""
     hasher = RollingHash()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import RollingHash, mix, owners, row_sums, text_slices, word_bounds
-from lakeshore.llm.boosting import BoostedTrees, fit_trees
+from lakeshore.llm.boosting import BoostedTrees, fit_trees, no_trees
 from lakeshore.llm.samples import labelled_sample
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -112,7 +112,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Boo
     counts = table[COUNTS + EXTRA].to_numpy(np.int64)
     good = ~base_failed(counts)
     if not good.any():
-        return fit_trees(np.zeros((0, len(DIRECTION))), np.array([0.5]), list(DIRECTION.values()), trees=0)
+        return no_trees()
     return fit_trees(tree_features(counts[good]), table["label"].to_numpy(float)[good], list(DIRECTION.values()))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.llm.arrays import text_buffer
 
@@ -17,7 +18,7 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack((spans[new, 0], reach[np.append(new[1:], True)]), axis=1)
 
 
-@F.arrow_udf("struct<kept binary, n_spans long>")
+@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_spans", T.LongType()))
 def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     """The UTF-8 bytes of ``text`` outside ``spans``, and the number of removed runs."""
     data, offsets = text_buffer(text)
@@ -34,7 +35,7 @@ def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(runs, pa.int64())], ["kept", "n_spans"])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def whole_characters(kept: pa.Array) -> pa.Array:
     """UTF-8 bytes as text, without the remains of characters that a cut has split."""
     return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())

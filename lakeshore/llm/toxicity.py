@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.llm.arrays import RollingHash, is_token, lower_ascii, owners, text_slices, word_bounds
 from lakeshore.llm.samples import labelled_sample
@@ -45,7 +46,7 @@ def word_buckets(text: pa.Array) -> list[np.ndarray]:
     return out
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
 def buckets_of(text: pa.Array) -> pa.Array:
     return pa.array(word_buckets(text), pa.list_(pa.int32()))
 

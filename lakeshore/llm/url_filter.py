@@ -70,14 +70,14 @@ def with_grams(urls: DataFrame, width: int = 4) -> DataFrame:
     return urls.withColumn("grams", F.concat(grams(host_of(F.col("url")), "h"), grams(path_of(F.col("url")), "p")))
 
 
-def train_url_model(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel:
+def train_url_model(labelled: DataFrame, blocked_share: float = 0.42, buckets: int = 1 << 14) -> PipelineModel:
     """Fit the regression on a small table of labelled URLs (url, blocked as 0.0 or 1.0).
 
-    Both labels weigh the same in all.
+    Its rows are weighted as if ``blocked_share`` of them were blocked.
     """
     hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
     share = F.avg("blocked").over(Window.partitionBy())
-    labelled = labelled.withColumn("weight", F.when(F.col("blocked") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+    labelled = labelled.withColumn("weight", F.when(F.col("blocked") == 1, blocked_share / share).otherwise((1 - blocked_share) / (1 - share)))
     regression = LogisticRegression(weightCol="weight", labelCol="blocked", regParam=0.003, maxIter=50, probabilityCol="chance")
     return PipelineModel([hashing, regression.fit(hashing.transform(with_grams(labelled)))])
 
