@@ -3,7 +3,7 @@
 The package is organised by role:
 
 * ``sources``   readers for the raw tables, landing text lines, CSV/JSON/JDBC/libsvm inputs.
-* ``sinks``     writers: partitioned tables, keyed snapshot upserts, JDBC merges, message topics.
+* ``sinks``     writers: partitioned tables, keyed snapshot upserts, message topics.
 * ``functions`` column-level helpers (text analysis, time parsing, arrays, user-defined functions).
 * ``operators`` DataFrame -> DataFrame building blocks, each usable on batch and, where Spark
                 allows, on streaming frames.

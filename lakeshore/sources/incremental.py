@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lakeshore.sources.tables import parse_text_time
+
 
 def read_cursor(spark: SparkSession, store: str, default: str) -> str:
     try:
@@ -42,8 +44,8 @@ def pull_increment(spark: SparkSession, source: DataFrame, ts_col: str, store: s
     The range predicate compares the raw timestamp column, so it is pushed into the scan.
     """
     cursor = read_cursor(spark, store, default_cursor)
-    rows = source.where((F.col(ts_col) >= F.lit(cursor).cast("timestamp"))
-                        & (F.col(ts_col) < F.lit(until).cast("timestamp")))
+    rows = source.where((F.col(ts_col) >= parse_text_time(F.lit(cursor)))
+                        & (F.col(ts_col) < parse_text_time(F.lit(until))))
     target = os.path.join(out_path, f"pull-{uuid.uuid4().hex}")
     rows.write.mode("errorifexists").parquet(target)
     written = spark.read.schema(rows.schema).parquet(target)

@@ -1,4 +1,4 @@
-"""Database tables over JDBC: parallel range reads, transactional appends and keyed merges.
+"""Database tables over JDBC: parallel range reads and batch appends.
 
 These need a reachable database and its JDBC driver on the classpath.
 """

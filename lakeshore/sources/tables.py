@@ -23,8 +23,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def parse_text_time(col) -> F.Column:
-    """'yyyy-MM-dd HH:mm:ss' text to a timestamp; text that does not parse gives null."""
-    return F.try_to_timestamp(col, F.lit(TEXT_TIME_FORMAT))
+    """'yyyy-MM-dd HH:mm:ss' text in UTC to a timestamp, whatever the session's time zone; text that
+    does not parse gives null."""
+    return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit(TEXT_TIME_FORMAT + "X"))
+
+
+def format_utc(timestamp, pattern: str) -> F.Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(timestamp, F.current_timezone()), pattern)
 
 
 def visit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:

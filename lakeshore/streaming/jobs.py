@@ -10,6 +10,7 @@ again with the same checkpoint picks up only files that arrived since.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,40 +22,64 @@ from lakeshore.operators import orders as orders_ops
 from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
-from lakeshore.sources.tables import parse_text_time
+from lakeshore.sources.tables import format_utc, parse_text_time
 from lakeshore.streaming.runner import file_stream, read_batches, run_batches, write_batch_once
 from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 
-def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, copy_window: str = "1 hour") -> StreamingQuery:
-    """Validate app-log lines as they land and route them: each batch's lines under ``lines``
-    with their ``topic`` (topic_start, topic_event, or rejected with its reason), and per batch
-    the valid/rejected counts under ``counts``.  Redelivered copies of a line arriving
-    within ``copy_window`` of each other are dropped by the stream's de-duplication state."""
-    lines = (file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-             .where(F.col("file_path").startswith(APPLOG_FOLDER))
-             .withWatermark("received_at", copy_window)
-             .dropDuplicatesWithinWatermark(["file_path", "line_no"]))
+LINE_KEY = ["file_path", "line_no"]
+TOPICS = (logs.START_TOPIC, logs.EVENT_TOPIC, logs.REJECTED)
+
+
+def _app_log_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return (file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+            .where(F.col("file_path").startswith(APPLOG_FOLDER))
+            .withColumn("log_day", F.split("file_path", "/")[APPLOG_FOLDER.count("/")]))
+
+
+def _without_written(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Each line of a batch once, without those that earlier batches wrote under ``root``.
+
+    A copy of a line has its file path, and so its log day; only written lines of the batch's days
+    are read.  However late a line comes, its first copy stays.
+    """
+    rows = rows.dropDuplicates(LINE_KEY)
+    written = read_batches(rows.sparkSession, root, before=batch_id)
+    if written is None:
+        return rows
+    days = [row[0] for row in rows.select("log_day").distinct().collect()]
+    return rows.join(written.where(F.col("log_day").isin(days)).select(LINE_KEY), LINE_KEY, "left_anti")
 
+
+def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Validate app-log lines as they land and route each to the output of its topic:
+    topic_start, topic_event, or rejected with the reason.  Per batch, ``counts`` gets the numbers of
+    valid and rejected lines.  Redelivered copies of a line are dropped, late lines are kept."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = logs.validate_logs(batch).select("file_path", "line_no", "topic", "reject_reason", "line")
-        target = write_batch_once(spark, f"{out_root}/lines", batch_id,
-                                  lambda path: routed.sortWithinPartitions("topic").write.parquet(path))
-        # Counts come from the batch as written (a small read of one batch folder).
-        written = spark.read.schema(routed.schema).parquet(target)
-        counts = (written.agg(F.count_if(F.col("topic") != logs.REJECTED).alias("valid"),
-                              F.count_if(F.col("topic") == logs.REJECTED).alias("rejected"))
-                  .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "valid", "rejected"))
+        routed = logs.validate_logs(batch).select("log_day", *LINE_KEY, "topic", "reject_reason", "line").persist()
+        written = {}
+        for topic in TOPICS:
+            root = f"{out_root}/{topic}"
+            target = write_batch_once(
+                spark, root, batch_id,
+                lambda path: _without_written(routed.where(F.col("topic") == topic), root, batch_id)
+                .sortWithinPartitions("log_day").write.parquet(path))
+            # The count of a written folder comes from its file footers.
+            written[topic] = spark.read.schema(routed.schema).parquet(target).count()
+        routed.unpersist()
+        rejected = written.pop(logs.REJECTED)
+        counts = spark.createDataFrame([(int(batch_id), sum(written.values()), rejected)], "batch_id long, valid long, rejected long")
         write_batch_once(spark, f"{out_root}/counts", batch_id, lambda path: counts.coalesce(1).write.json(path))
 
-    return run_batches(lines, handle, checkpoint, name=None)
+    return run_batches(_app_log_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 
 
 def read_app_log_topics(spark: SparkSession, out_root: str) -> DataFrame:
     """All routed lines written so far, one row per (file_path, line_no)."""
-    return (read_batches(spark, f"{out_root}/lines").dropDuplicates(["file_path", "line_no"])
-            .select("file_path", "line_no", "topic", "reject_reason", "line"))
+    found = [read_batches(spark, f"{out_root}/{topic}") for topic in TOPICS]
+    return (reduce(DataFrame.unionByName, [rows for rows in found if rows is not None])
+            .select(*LINE_KEY, "topic", "reject_reason", "line"))
 
 
 def read_app_log_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -63,23 +88,25 @@ def read_app_log_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_startup_buckets(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                          pattern: str = "yyyy-MM-dd--HHmm", max_files_per_trigger: int | None = None,
-                          copy_window: str = "1 hour") -> StreamingQuery:
+                          pattern: str = "yyyy-MM-dd--HHmm", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream start-up records into one folder per time bucket of their own event time.
 
-    Spark's file sink writes the folders and records every committed file in its own log under
-    ``out_dir``; a restart with the same checkpoint resumes after the last committed batch, and a
-    replayed batch does not add files twice (readers of ``out_dir`` see only committed files).
-    Redelivered copies of a line within ``copy_window`` are dropped by the stream's state.
+    Each batch writes its own set of bucket folders; ``read_startup_buckets`` reads the committed
+    ones.  Redelivered copies of a line are dropped, late lines are kept.
     """
-    lines = (file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-             .where(F.col("file_path").startswith(APPLOG_FOLDER))
-             .withWatermark("received_at", copy_window)
-             .dropDuplicatesWithinWatermark(["file_path", "line_no"]))
-    rows = logs.time_bucketed(logs.startup_records(lines), pattern)
-    return (rows.writeStream.format("parquet").partitionBy("bucket")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def write(path: str) -> None:
+            rows = logs.time_bucketed(logs.startup_records(batch), pattern)
+            rows = rows.withColumn("log_day", F.split("file_path", "/")[APPLOG_FOLDER.count("/")])
+            _without_written(rows, out_dir, batch_id).write.partitionBy("bucket").parquet(path)
+        write_batch_once(spark, out_dir, batch_id, write)
+
+    return run_batches(_app_log_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
+
+
+def read_startup_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All start-up records written so far, with their bucket."""
+    return read_batches(spark, out_dir).drop("log_day")
 
 
 def _min_first_start(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -98,12 +125,12 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = (logs.startup_records(batch)
-                  .groupBy(F.date_format("event_time", "yyyy-MM-dd").alias("log_date"), "mid")
+                  .groupBy(format_utc("event_time", "yyyy-MM-dd").alias("log_date"), "mid")
                   .agg(F.min("event_time").alias("first_start")))
         table = devices.apply(firsts, batch_id)
         if table is None:
             return
-        hourly = (table.groupBy("log_date", F.date_format("first_start", "HH").alias("log_hour"))
+        hourly = (table.groupBy("log_date", format_utc("first_start", "HH").alias("log_hour"))
                   .agg(F.count(F.lit(1)).alias("devices")))
         write_batch_once(spark, f"{out_root}/hourly", batch_id, lambda path: hourly.write.parquet(path))
 
@@ -112,7 +139,7 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
 
 def read_daily_active(spark: SparkSession, out_root: str) -> DataFrame:
     devices = PartitionedSnapshotTable(spark, f"{out_root}/devices", _min_first_start, "log_date").read()
-    return (devices.groupBy("log_date", F.date_format("first_start", "HH").alias("log_hour"))
+    return (devices.groupBy("log_date", format_utc("first_start", "HH").alias("log_hour"))
             .agg(F.count(F.lit(1)).alias("devices")))
 
 

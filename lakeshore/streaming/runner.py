@@ -68,20 +68,25 @@ def write_batch_once(spark: SparkSession, root: str, batch_id: int, write: Calla
         done = commits.where(F.col("batch_id") == int(batch_id)).select("path").first()
         if done is not None:
             return done[0]
-    target = f"{root.rstrip('/')}/batch-{int(batch_id)}-{uuid.uuid4().hex}"
+    target = f"{root.rstrip('/')}/written_batch={int(batch_id)}-{uuid.uuid4().hex}"
     write(target)
     (spark.createDataFrame([(int(batch_id), target)], _COMMITS).coalesce(1)
      .write.mode("append").json(f"{root.rstrip('/')}/_commits"))
     return target
 
 
-def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
-    """The committed output of every batch under ``root`` (one attempt per batch id)."""
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema=None,
+                 before: int | None = None) -> DataFrame | None:
+    """The committed output of every batch under ``root`` (one attempt per batch id), or of those
+    ``before`` a batch id."""
     commits = committed_batches(spark, root)
+    if commits is not None and before is not None:
+        commits = commits.where(F.col("batch_id") < before)
     paths = [] if commits is None else [r.path for r in commits.orderBy("batch_id").collect()]
     if not paths:
         return None
-    reader = spark.read.format(fmt)
+    # With the common root, batches that are split into folders of their own read as one table.
+    reader = spark.read.format(fmt).option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(paths)
+    return reader.load(paths).drop("written_batch")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from conftest import assert_matches_sql, assert_same_rows, tables
+from table_checks import assert_matches_sql, assert_same_rows, tables
 from lakeshore.operators import clickstream as ops
 from lakeshore.plans import clickstream as jobs
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, tables
+from table_checks import assert_matches_sql, assert_same_rows, tables
 from lakeshore.plans import hr, logs
 
 SQL_CASES = [

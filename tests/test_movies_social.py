@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 import regex
 
-from conftest import assert_matches_sql, assert_same_rows, tables
+from table_checks import assert_matches_sql, assert_same_rows, tables
 from lakeshore.plans import movies, social
 
 SQL_CASES = [

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import assert_matches_sql, duck_query, tables
+from table_checks import assert_matches_sql, duck_query, tables
 from lakeshore.plans import orders as jobs
 
 CASES = [

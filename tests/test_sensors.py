@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_matches_sql, assert_same_rows, tables
+from table_checks import assert_matches_sql, assert_same_rows, tables
 from lakeshore.plans import sensors as jobs
 
 SQL_CASES = [

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, tables
+from table_checks import assert_same_rows, tables
 from lakeshore.plans import clickstream, logs, sensors, social
 from lakeshore.streaming import jobs
 from lakeshore.streaming.runner import file_stream, read_batches, write_batch_once
@@ -63,13 +63,29 @@ def test_startup_bucket_stream_resumes_without_duplicate_files(spark):
     before = sorted(p for p in _data_files(out))
     _run(jobs.start_startup_buckets(spark, landing, out, ckpt, max_files_per_trigger=1))
     assert sorted(_data_files(out)) == before
-    got = spark.read.parquet(out)
+    got = jobs.read_startup_buckets(spark, out)
     want = logs.startup_time_buckets(spark, tables(SF))
     assert_same_rows(got.select(*want.columns), want.toPandas())
     folders = {os.path.basename(os.path.dirname(p)) for p in before}
     assert folders == {f"bucket={r.bucket}" for r in want.select("bucket").distinct().collect()}
 
 
+def test_log_streams_keep_lines_that_come_late(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    table = pq.read_table(os.path.join(tables("odd"), "landing_lines.parquet"))
+    # The newest lines land first, and the first file lands twice.
+    table = table.sort_by([("received_at", "descending")])
+    bounds = np.linspace(0, table.num_rows, 5).astype(int)
+    pieces = [table.slice(int(a), int(b - a)) for a, b in zip(bounds, bounds[1:])]
+    for start, landed in ((0, pieces[:2]), (2, pieces[2:] + pieces[:1])):
+        _land(f"{root}/landing", landed, start)
+        _run(jobs.start_app_log_ingest(spark, f"{root}/landing", f"{root}/lines", f"{root}/c1", max_files_per_trigger=1))
+        _run(jobs.start_startup_buckets(spark, f"{root}/landing", f"{root}/buckets", f"{root}/c2", max_files_per_trigger=1))
+    assert_same_rows(jobs.read_app_log_topics(spark, f"{root}/lines"), logs.app_log_lines(spark, tables("odd")).toPandas())
+    want = logs.startup_time_buckets(spark, tables("odd"))
+    assert_same_rows(jobs.read_startup_buckets(spark, f"{root}/buckets").select(*want.columns), want.toPandas())
+
+
 def _data_files(root: str) -> list[str]:
     return [os.path.join(d, f) for d, _, files in os.walk(root) if "_spark_metadata" not in d
             for f in files if f.endswith(".parquet")]
