@@ -16,6 +16,13 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def decimal_text(number: Column) -> Column:
+    """A double as its shortest decimal text: no exponent, at least one digit after the point."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def strip_ws(c) -> Column:
     """Trim leading and trailing white space of any kind (tabs, line breaks, Unicode spaces)."""
     return F.regexp_replace(_c(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")

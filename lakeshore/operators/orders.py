@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.text import decimal_text
 from lakeshore.sources.tables import parse_text_time
 
 AFTER_IMAGE_COLUMNS = ("order_id", "user_id", "order_status", "total_amount", "create_time",
@@ -62,7 +63,11 @@ def merge_order_changes(changes: DataFrame) -> DataFrame:
     """Current orders from a change feed: the latest change per order (time, then change id)
     wins and a latest DELETE removes the order.  Merging is idempotent: re-applying any batch
     leaves the same result, because the latest change of an order does not depend on copies."""
-    latest = latest_change_per_key(changes, "order_id", ["change_ts", "change_id"])
+    return live_orders(latest_change_per_key(changes, "order_id", ["change_ts", "change_id"]))
+
+
+def live_orders(latest: DataFrame) -> DataFrame:
+    """Orders from the latest change of each, without those that it deleted."""
     return latest.where(F.col("op") != "DELETE").select(
         "order_id", "user_id", "order_status", "total_amount", "create_time", "operate_time",
         F.col("change_id").alias("last_change_id"))
@@ -74,7 +79,9 @@ def after_image_json(changes: DataFrame, ops: Sequence[str] = ("INSERT",),
 
     Every value is text (numbers in decimal); null fields are left out of the object.
     """
-    image = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
+    kinds = dict(changes.dtypes)
+    image = F.to_json(F.struct(*[(decimal_text(F.col(c)) if kinds[c] == "double" else F.col(c).cast("string")).alias(c)
+                                 for c in columns]))
     return (changes.where(F.col("op").isin(*ops))
             .select("change_id", "order_id", image.alias("after_json")))
 

@@ -23,7 +23,7 @@ from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
 from lakeshore.sources.tables import format_utc, parse_text_time
-from lakeshore.streaming.runner import file_stream, read_batches, run_batches, write_batch_once
+from lakeshore.streaming.runner import file_stream, read_batches, run_batches, without_written, write_batch_once
 from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 
@@ -37,20 +37,6 @@ def _app_log_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
             .withColumn("log_day", F.split("file_path", "/")[APPLOG_FOLDER.count("/")]))
 
 
-def _without_written(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Each line of a batch once, without those that earlier batches wrote under ``root``.
-
-    A copy of a line has its file path, and so its log day; only written lines of the batch's days
-    are read.  However late a line comes, its first copy stays.
-    """
-    rows = rows.dropDuplicates(LINE_KEY)
-    written = read_batches(rows.sparkSession, root, before=batch_id)
-    if written is None:
-        return rows
-    days = [row[0] for row in rows.select("log_day").distinct().collect()]
-    return rows.join(written.where(F.col("log_day").isin(days)).select(LINE_KEY), LINE_KEY, "left_anti")
-
-
 def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validate app-log lines as they land and route each to the output of its topic:
@@ -63,7 +49,7 @@ def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, c
             root = f"{out_root}/{topic}"
             target = write_batch_once(
                 spark, root, batch_id,
-                lambda path: _without_written(routed.where(F.col("topic") == topic), root, batch_id)
+                lambda path: without_written(routed.where(F.col("topic") == topic), root, batch_id, LINE_KEY, "log_day")
                 .sortWithinPartitions("log_day").write.parquet(path))
             # The count of a written folder comes from its file footers.
             written[topic] = spark.read.schema(routed.schema).parquet(target).count()
@@ -98,7 +84,7 @@ def start_startup_buckets(spark: SparkSession, landing_dir: str, out_dir: str, c
         def write(path: str) -> None:
             rows = logs.time_bucketed(logs.startup_records(batch), pattern)
             rows = rows.withColumn("log_day", F.split("file_path", "/")[APPLOG_FOLDER.count("/")])
-            _without_written(rows, out_dir, batch_id).write.partitionBy("bucket").parquet(path)
+            without_written(rows, out_dir, batch_id, LINE_KEY, "log_day").write.partitionBy("bucket").parquet(path)
         write_batch_once(spark, out_dir, batch_id, write)
 
     return run_batches(_app_log_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint)

@@ -38,14 +38,22 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     """Start ``stream`` with ``handle(batch_df, batch_id)`` as the per-batch sink.
 
     With ``available_now`` the query processes what is there (in rate-limited batches) and
-    stops; otherwise it runs on a ``processing_time`` trigger until stopped.
+    stops; otherwise it runs on a ``processing_time`` trigger until stopped.  A batch is kept
+    while it is handled, so a handler with several outputs computes it once.
     """
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "5 seconds")
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_once).start()
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
@@ -90,3 +98,17 @@ def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(paths).drop("written_batch")
+
+
+def without_written(rows: DataFrame, root: str, batch_id: int, key: list[str], day: str) -> DataFrame:
+    """Each row of a batch once by ``key``, without those that earlier batches wrote under ``root``.
+
+    A copy of a row has its ``day`` too, so only written rows of the batch's days are read.  However
+    late a row comes, its first copy stays.
+    """
+    rows = rows.dropDuplicates(key)
+    written = read_batches(rows.sparkSession, root, before=batch_id)
+    if written is None:
+        return rows
+    days = [row[0] for row in rows.select(day).distinct().collect()]
+    return rows.join(written.where(F.col(day).isin(days)).select(key), key, "left_anti")

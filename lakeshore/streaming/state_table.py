@@ -15,10 +15,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_PART_COMMITS = "version long, part string, path string, schema string"
+
 
 class SnapshotTable:
     """Versioned keyed table under ``root``; ``merge(previous_or_None, batch)`` gives the new
@@ -80,57 +82,63 @@ class SnapshotTable:
 
 
 class PartitionedSnapshotTable:
-    """A keyed table split by the values of one column (such as a day), each part its own
-    :class:`SnapshotTable`.
+    """A keyed table split by the values of one column, such as a day or a hash of the key.
 
-    A batch rebuilds only the parts it touches, each from that part's version before the batch,
-    so the work per batch follows the batch (and the parts it touches), not the whole table; a
-    replayed batch finds its versions committed and changes nothing.  Part values become folder
-    names, so they must be plain text such as formatted dates.
+    A batch rewrites only the parts it touches, all in one write, from their versions before the
+    batch; a replayed batch finds its commit and changes nothing.  Part values become folder names,
+    so they must be numbers or plain text such as formatted dates; rows without one are left out.
+    ``merge`` must leave a row in each part.
     """
 
     def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                  by: str):
         self.spark, self.root, self.merge, self.by = spark, root.rstrip("/"), merge, by
 
-    def _part(self, value: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{self.by}-{value}", self.merge)
-
-    def _values(self) -> list[str]:
+    def _commits(self) -> DataFrame | None:
         try:
-            index = self.spark.read.schema("value string").json(f"{self.root}/_parts")
+            return self.spark.read.schema(_PART_COMMITS).json(f"{self.root}/_commits")
         except AnalysisException:
-            return []
-        return sorted(r.value for r in index.distinct().collect())
+            return None
+
+    def latest(self, before: int | None = None) -> dict[str, Row]:
+        """The latest commit (version, path, schema) of every part, or that ``before`` a batch id."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        if before is not None:
+            commits = commits.where(F.col("version") < int(before))
+        newest = F.max_by(F.struct("version", "path", "schema"), F.struct("version", "path"))
+        return {row["part"]: row["newest"] for row in commits.groupBy("part").agg(newest.alias("newest")).collect()}
+
+    def _load(self, commits: dict[str, Row]) -> DataFrame | None:
+        if not commits:
+            return None
+        schema = StructType.fromJson(json.loads(max(commits.values(), key=lambda row: row["version"])["schema"]))
+        paths = [f"{row['path']}/{self.by}={part}" for part, row in commits.items()]
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Merge ``batch`` into the parts it touches; returns their new content (or None)."""
-        values = sorted(str(r[0]) for r in batch.select(self.by).distinct().collect() if r[0] is not None)
-        known = set(self._values())
-        new = [v for v in values if v not in known]
-        if new:
-            (self.spark.createDataFrame([(v,) for v in new], "value string").coalesce(1)
-             .write.mode("append").json(f"{self.root}/_parts"))
-        parts = [self._part(v).apply(batch.where(F.col(self.by) == v), batch_id) for v in values]
-        out = None
-        for part in parts:
-            out = part if out is None else out.unionByName(part)
-        return out
+        commits = self._commits()
+        if commits is not None:
+            done = commits.where(F.col("version") == int(batch_id)).collect()
+            if done:
+                return self._load({row["part"]: row for row in done})
+        batch = batch.where(F.col(self.by).isNotNull())
+        parts = sorted(str(row[0]) for row in batch.select(self.by).distinct().collect())
+        if not parts:
+            return None
+        known = self.latest(before=batch_id)
+        merged = self.merge(self._load({part: known[part] for part in parts if part in known}), batch)
+        target = f"{self.root}/written_version={int(batch_id)}-{uuid.uuid4().hex}"
+        merged.hint("rebalance", self.by).write.partitionBy(self.by).parquet(target)
+        rows = [(int(batch_id), part, target, merged.schema.json()) for part in parts]
+        self.spark.createDataFrame(rows, _PART_COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        return self._load({part: Row(version=int(batch_id), path=target, schema=merged.schema.json()) for part in parts})
 
     def read(self) -> DataFrame | None:
         """The latest committed version of every part, read in one scan."""
-        paths, schema = [], None
-        for value in self._values():
-            part = self._part(value)
-            version = part.latest_version()
-            if version is None:
-                continue
-            row = part.commit(version)
-            paths.append(row["path"])
-            schema = StructType.fromJson(json.loads(row["schema"]))
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self._load(self.latest())
 
 
 def union_prev(prev: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -218,5 +218,4 @@ def test_partitioned_snapshot_rewrites_only_touched_parts(spark):
     # A replay of batch 1 changes nothing.
     table.apply(spark.createDataFrame([("d2", 1, 3), ("d2", 2, 9)], "day string, k int, v int"), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("d1", 1, 5), ("d2", 1, 3), ("d2", 2, 9)]
-    assert SnapshotTable(spark, f"{root}/day-d1", merge).latest_version() == 0
-    assert SnapshotTable(spark, f"{root}/day-d2", merge).latest_version() == 1
+    assert {part: commit["version"] for part, commit in table.latest().items()} == {"d1": 0, "d2": 1}
