@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -18,24 +20,27 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack((spans[new, 0], reach[np.append(new[1:], True)]), axis=1)
 
 
-@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_spans", T.LongType()))
-def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """The UTF-8 bytes of ``text`` outside ``spans``, and the number of removed runs."""
+def _cut(text: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, int]]:
+    """The UTF-8 bytes of each text outside its spans, and the number of removed runs."""
     data, offsets = text_buffer(text)
     flat = spans.flatten()
     ends = np.cumsum(np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
     edges = np.stack((flat.field("since").to_numpy(), flat.field("until").to_numpy()), axis=1)
-    kept, runs = [], []
     for row, (end, start) in enumerate(zip(ends, np.append(0, ends))):
         own = data[offsets[row]:offsets[row + 1]]
         gone = merged(edges[start:end]) if end > start else edges[:0]
         bounds = [0, *gone.reshape(-1).tolist(), len(own)]
-        kept.append(b"".join(own[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])))
-        runs.append(len(gone))
+        yield b"".join(own[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])), len(gone)
+
+
+@F.arrow_udf(T.StructType().add("kept", T.BinaryType()).add("n_spans", T.LongType()))
+def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of ``text`` outside ``spans``, and the number of removed runs."""
+    kept, runs = zip(*_cut(text, spans)) if len(text) else ((), ())
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(runs, pa.int64())], ["kept", "n_spans"])
 
 
 @F.arrow_udf(T.StringType())
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, without the remains of characters that a cut has split."""
-    return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+def cut_text(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """``text`` outside ``spans``, without the remains of characters that a cut has split."""
+    return pa.array([kept.decode("utf-8", "ignore") for kept, _ in _cut(text, spans)], pa.string())

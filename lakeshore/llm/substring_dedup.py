@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import text_buffer
-from lakeshore.llm.spans import cut_spans, merged, whole_characters
+from lakeshore.llm.spans import cut_text, merged
 from lakeshore.llm.storage import stored
 
 # Chunks have 32 to 256 bytes, 64 or so in the middle.
@@ -126,5 +126,6 @@ def drop_repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
     found = repeated_chunks(docs, shortest).where("size(removed) > 0").dropDuplicates(["doc_id", "node"])
     found = found.select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), F.col("removed").alias("_removed"))
     same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_node"])
-    cut = whole_characters(cut_spans("text", "_removed")["kept"])
-    return docs.join(found, same, "left").withColumn("text", F.when(F.col("text").isNotNull(), cut)).select(*docs.columns)
+    joined = docs.join(found, same, "left").withColumn("_cut_text", F.when(F.col("_removed").isNotNull(), F.col("text")))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(cut_text("_cut_text", "_removed"))
+    return joined.withColumn("text", text).select(*docs.columns)

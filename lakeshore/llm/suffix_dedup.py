@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import RollingHash, mix, text_buffer
-from lakeshore.llm.spans import cut_spans, whole_characters
+from lakeshore.llm.spans import cut_spans, cut_text
 from lakeshore.llm.storage import join_stored, stored
 
 PREFIX = 100
@@ -208,21 +208,31 @@ def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
     return stored(spans.groupBy("node").agg(F.collect_set("span").alias("spans")), "spans")
 
 
+def _with_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
+    """``docs`` with ``_spans``, null where nothing repeats, and ``_cut_text``: the texts to cut.
+
+    Few texts have repeats, and only those need to go to Python.
+    """
+    spans = repeated_spans(docs, length, batches).withColumnsRenamed({"node": "_node", "spans": "_spans"})
+    found = join_stored(docs.withColumn("_node", F.xxhash64("text")), spans, "_node", "left").drop("_node")
+    return found.withColumn("_cut_text", F.when(F.col("_spans").isNotNull(), F.col("text")))
+
+
 def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
     """``docs`` with ``cut``: the bytes left of each text and the number of removed runs.
 
     Every byte covered by a string of ``length`` bytes that also starts elsewhere goes, first
     copies included.  A null text counts as empty; texts shorter than ``length`` stay whole.
     """
-    spans = repeated_spans(docs, length, batches).withColumnsRenamed({"node": "_node", "spans": "_spans"})
-    found = join_stored(docs.withColumn("_node", F.xxhash64("text")), spans, "_node", "left")
-    return found.withColumn("cut", cut_spans("text", "_spans")).drop("_node", "_spans")
+    whole = F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
+    cut = F.when(F.col("_spans").isNull(), whole).otherwise(cut_spans("_cut_text", "_spans"))
+    return _with_spans(docs, length, batches).withColumn("cut", cut).drop("_spans", "_cut_text")
 
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
     """``docs`` with the repeated strings cut out of ``text``.
 
     A character that a cut splits goes whole.  A null text stays null.
     """
-    text = F.when(F.col("text").isNotNull(), whole_characters("cut.kept"))
-    return cut_repeats(docs, length).withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut_text("_cut_text", "_spans"))
+    return _with_spans(docs, length, batches).withColumn("text", text).select(*docs.columns)
