@@ -27,6 +27,8 @@ PREFIX = 100
 PIECE = 1 << 20
 # Contexts around one anchor that a single task compares; more are compared by shuffled rows.
 GROUP_CONTEXTS = 10_000
+# Contexts whose windows are hashed together.
+SLICE_CONTEXTS = 500
 ANCHORS = "key long, context long, node long, doc_id long, at long, first long, windows int, batch int"
 PARTS = "key long, context long, since int, until int"
 
@@ -125,22 +127,28 @@ def _window_hashes(table: pa.RecordBatch, hasher: RollingHash, length: int):
     counts = table["windows"].to_numpy().astype(np.int64)
     rows = np.repeat(np.arange(len(counts)), counts)
     step = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    data, starts = data[offsets[0]:], (offsets[:-1] - offsets[0])[rows] + step
+    data, starts = data[offsets[0]:offsets[-1]], (offsets[:-1] - offsets[0])[rows] + step
     since = step - table["before"].to_numpy()[rows]
     return hasher.of(hasher.prefix(data), starts, starts + length) + mix(since.view(np.uint64)), rows, since
 
 
 def _repeated_parts(length: int):
     """Compare the windows of the contexts of each key; the input is sorted by key."""
-    def parts(group: pa.RecordBatch, hasher: RollingHash) -> pa.RecordBatch:
-        hashes, rows, since = _window_hashes(group, hasher, length)
-        _, which, copies = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = np.flatnonzero(copies[which] > 1)
-        begins = np.append(True, (np.diff(again) != 1) | (np.diff(rows[again]) != 0))[:len(again)]
-        begin, end = again[begins], again[np.append(begins[1:], True)[:len(again)]]
-        at = pa.array(rows[begin])
-        return pa.record_batch([group["key"].take(at), group["context"].take(at), pa.array(since[begin].astype(np.int32)),
-                                pa.array((since[end] + length).astype(np.int32))], ["key", "context", "since", "until"])
+    def parts(group: pa.RecordBatch, hasher: RollingHash):
+        # Only the hashes of a whole group are held at once; all else is made for some rows at a time.
+        slices = [group.slice(at, SLICE_CONTEXTS) for at in range(0, group.num_rows, SLICE_CONTEXTS)]
+        seen = np.concatenate([_window_hashes(part, hasher, length)[0] for part in slices])
+        seen.sort()
+        twice = np.unique(seen[1:][seen[1:] == seen[:-1]])
+        del seen
+        for part in slices if len(twice) else []:
+            hashes, rows, since = _window_hashes(part, hasher, length)
+            again = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes)
+            begins = np.append(True, (np.diff(again) != 1) | (np.diff(rows[again]) != 0))[:len(again)]
+            begin, end = again[begins], again[np.append(begins[1:], True)[:len(again)]]
+            at = pa.array(rows[begin])
+            yield pa.record_batch([part["key"].take(at), part["context"].take(at), pa.array(since[begin].astype(np.int32)),
+                                   pa.array((since[end] + length).astype(np.int32))], ["key", "context", "since", "until"])
 
     def task(frames):
         hasher, rest = RollingHash(), []
@@ -150,10 +158,10 @@ def _repeated_parts(length: int):
                 keys = batch["key"].to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next rows
                 if whole:
-                    yield parts(batch.slice(0, whole), hasher)
+                    yield from parts(batch.slice(0, whole), hasher)
                 rest = [batch.slice(whole)]
         if rest:
-            yield parts(rest[0], hasher)
+            yield from parts(rest[0], hasher)
     return task
 
 
@@ -161,8 +169,8 @@ def _single_windows(length: int):
     def task(frames):
         hasher = RollingHash()
         for frame in frames:
-            for at in range(0, frame.num_rows, 2000):
-                part = frame.slice(at, 2000)
+            for at in range(0, frame.num_rows, SLICE_CONTEXTS):
+                part = frame.slice(at, SLICE_CONTEXTS)
                 hashes, rows, since = _window_hashes(part, hasher, length)
                 picked = part.select(["key", "context"]).take(pa.array(rows))
                 yield pa.record_batch([picked["key"], picked["context"], pa.array(since.astype(np.int32)),
