@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,11 @@ CHANGES = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
 CHANGE_COLUMNS = [column.split()[0] for column in CHANGES.split(", ")]
 # Sorted rows of one range; tasks stream them, so this bounds only the time to sort and repeat one.
 RANGE_ROWS = 200_000
+# Changing 5 % of the words of a text moves 17 bits on average, and 24 or fewer in 95 % of the
+# texts; texts that have nothing to do with each other are 36 or more apart, nearly always.
+NEAR_BITS = 24
+# Fingerprints asked for and searched in one task of the near count.
+CELL_QUERIES, CELL_PRINTS = 100_000, 200_000
 
 
 def term_hashes(data: np.ndarray, offsets: np.ndarray, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,6 +110,55 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 5, blocks
     return asked.join(known, "key").where(near).select("query", "found").distinct()
 
 
+def _lanes(prints: pa.ChunkedArray) -> np.ndarray:
+    """Fingerprints as two rows of 64-bit numbers."""
+    return np.frombuffer(bytes.fromhex("".join(prints.to_pylist())), np.uint64).reshape(-1, 2).T.copy()
+
+
+def _near_counts(radius: int):
+    def count(cell: pa.Table) -> pa.Table:
+        """``copies`` is null for the fingerprints asked for."""
+        wanted = pc.is_null(cell["copies"])
+        asked, known = cell.filter(wanted), cell.filter(pc.invert(wanted))
+        queries, prints, copies = _lanes(asked["fingerprint"]), _lanes(known["fingerprint"]), known["copies"].to_numpy()
+        close = np.zeros(asked.num_rows, np.int64)
+        # Blocks of 16 by 2,048 pairs stay in the processor's cache.
+        for at in range(0, prints.shape[1], 2048):
+            low, high = prints[:, at:at + 2048]
+            for row in range(0, len(close), 16):
+                one, other = queries[:, row:row + 16, None]
+                apart = np.bitwise_count(one ^ low) + np.bitwise_count(other ^ high)
+                near = np.flatnonzero(apart <= radius)
+                if len(near):
+                    np.add.at(close, row + near // len(low), copies[at + near % len(low)])
+        return pa.table({"fingerprint": asked["fingerprint"], "close": close})
+    return count
+
+
+def count_within(queries: DataFrame, prints: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
+    """How many rows of ``prints`` are at most ``radius`` bits from each distinct fingerprint of
+    ``queries``: fingerprint and close.
+
+    Compares all pairs, so it is exact at any radius, and makes no row per pair, so large groups of
+    copies cost no more than others.  The work grows with queries times fingerprints: ask for a
+    sample.  For all pairs within a few bits use ``within_radius``.
+    """
+    across, down = queries.count() // CELL_QUERIES + 1, prints.count() // CELL_PRINTS + 1
+
+    def place(parts: int) -> Column:
+        return F.pmod(F.xxhash64("fingerprint"), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    asked = queries.select("fingerprint").distinct().select(
+        "fingerprint", F.lit(None).cast("long").alias("copies"), place(across).alias("across"), each(down).alias("down"))
+    known = prints.groupBy("fingerprint").agg(F.count("*").alias("copies")).select(
+        "fingerprint", "copies", each(across).alias("across"), place(down).alias("down"))
+    found = asked.unionByName(known).groupBy("across", "down").applyInArrow(_near_counts(radius), "fingerprint string, close long")
+    return found.groupBy("fingerprint").agg(F.sum("close").alias("close"))
+
+
 def _change(length: int = BITS):
     """For rows sorted by range: compare each text with its edited form and with the next text."""
     def compare(rows: list[tuple]) -> pa.RecordBatch:

@@ -67,6 +67,35 @@ def test_close_fingerprints_match_all_pairs(spark):
     assert found == {(a, b) for a in values for b in values if (a ^ b).bit_count() <= 5}
 
 
+def test_close_counts_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "CELL_QUERIES", 15)
+    monkeypatch.setattr(fingerprints, "CELL_PRINTS", 20)
+    rnd = random.Random(12)
+    values = [rnd.getrandbits(128) for _ in range(30)]
+    values += [value ^ sum(1 << bit for bit in rnd.sample(range(128), rnd.randint(0, 40))) for value in values] + values[:5]
+    table = spark.createDataFrame([(f"{value:032x}",) for value in values], "fingerprint string")
+    found = {int(row.fingerprint, 16): row.close for row in fingerprints.count_within(table.limit(40), table, 24).collect()}
+    assert found == {a: sum((a ^ b).bit_count() <= 24 for b in values) for a in values[:40]}
+
+
+@pytest.mark.parametrize(("share", "least"), [(0.01, 0.97), (0.02, 0.97), (0.05, 0.9)])
+def test_edited_texts_count_as_close(spark, scratch_dir, share, least):
+    # Made-up texts: each even id is a text of its own, the odd id after it the same with some words changed.
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefghij", k=rnd.randint(2, 8))) for _ in range(3000)]
+    rows = []
+    for number in range(0, 10_000, 50):
+        text = rnd.choices(words, k=rnd.randint(150, 500))
+        edited = list(text)
+        for at in rnd.sample(range(len(text)), round(share * len(text))):
+            edited[at] = rnd.choice(words)
+        rows += [(number, " ".join(text)), (number + 1, " ".join(edited))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    close = [row.n_close for row in jobs.document_fingerprints(spark, scratch_dir).where("doc_id % 50 = 0").collect()]
+    assert len(close) == 200 and max(close) == 1
+    assert sum(close) >= least * len(close)
+
+
 def test_next_document_completes_the_edited_text(docs):
     import hashlib
     rows = sorted(docs.where("doc_id > 0").select("doc_id", "text").collect(), key=lambda row: -row.doc_id)
