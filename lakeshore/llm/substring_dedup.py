@@ -1,118 +1,148 @@
-"""Substring deduplication by content-defined chunks.
-
-A gear hash rolls over the bytes of a text and cuts it where its low bits are zero, so the cuts
-follow the content and come back soon after an insertion.  Chunks are compared by digest.  The
-first copy of a chunk stays, and later ones go where they form long enough runs.
+"""Substring deduplication by content-defined anchors.
+
+A passage is repeated where its windows of ``shortest`` bytes occur elsewhere.  The anchor of a
+window is the place in it whose next bytes have the smallest hash, so it follows the content:
+equal windows have it at the same place.  Neighbouring windows with the same anchor form a run.
+Runs that are equal as a whole are settled at once; where different runs surround equal anchors,
+as at the ends of a passage, their windows are compared one by one.  So every repeat is found to
+the byte.  The first copy stays, and later ones go.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.arrays import text_buffer
+from lakeshore.llm.arrays import RollingHash, mix, text_buffer
 from lakeshore.llm.spans import cut_text, merged
-from lakeshore.llm.storage import stored
-
-# Chunks have 32 to 256 bytes, 64 or so in the middle.
-SHORTEST, LONGEST, MASK_BITS = 32, 256, 5
-REACH = 32  # bytes that the gear hash sees
-PIECE = 1 << 20
-
-
-def gear_table() -> np.ndarray:
-    return np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
-
-
-def cut_points(data: np.ndarray, gear: np.ndarray) -> list[int]:
-    """The end of each chunk of a text.
-
-    The hash shifts left and adds the gear value of each byte, so a byte leaves it after 32 steps.
-    Doubling the reach five times gives the hash at all places at once.
-    """
-    found = []
-    for start in range(0, len(data), PIECE):
-        before = min(start, REACH)
-        rolled = gear[data[start - before:start + PIECE]]
-        for k in range(5):
-            rolled[1 << k:] += rolled[:-(1 << k)] << np.uint32(1 << k)
-        found.append(np.flatnonzero(rolled[before:] >> np.uint32(32 - MASK_BITS) == 0) + start + 1)
-    cuts, last = [], 0
-    for end in [*np.concatenate(found).tolist(), len(data)] if found else []:
-        while end - last > LONGEST:
-            last += LONGEST
-            cuts.append(last)
-        if end - last >= SHORTEST or end == len(data) and end > last:
-            cuts.append(end)
-            last = end
-    return cuts
-
-
-def _chunks(frames):
-    gear = gear_table()
-    for frame in frames:
-        data, offsets = text_buffer(frame["text"])
-        digests, rows, since, until, again = [], [], [], [], []
-        for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
-            cuts, whole = cut_points(data[a:b], gear), data[a:b].tobytes()
-            own = [hashlib.blake2b(whole[x:y], digest_size=16).digest() for x, y in zip([0, *cuts], cuts)]
-            seen: set[bytes] = set()
-            again += [digest in seen or seen.add(digest) is not None for digest in own]
-            digests += own
-            rows += [row] * len(cuts)
-            since += [0, *cuts][:len(cuts)]
-            until += cuts
-            if rows and (len(rows) > 100_000 or row == frame.num_rows - 1):
-                pair = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                picked = pa.array(rows)
-                yield pa.record_batch([frame["doc_id"].take(picked), frame["node"].take(picked), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
-                                       pa.array(since, pa.int64()), pa.array(until, pa.int64()), pa.array(again)],
-                                      ["doc_id", "node", "high", "low", "since", "until", "again"])
-                digests, rows, since, until, again = [], [], [], [], []
-
-
-def _long_runs(chunks: list[dict], shortest: int) -> list[tuple[int, int]]:
-    if not chunks:
-        return []
-    runs = merged(np.array([(c["since"], c["until"]) for c in chunks]))
-    return [(int(a), int(b)) for a, b in runs if b - a >= shortest]
+from lakeshore.llm.storage import join_stored, stored
+from lakeshore.llm.suffix_dedup import ANCHORS, find_anchors
+
+SEED = 32  # bytes hashed at an anchor: long enough to be rare, short enough for anchors to be few
+# Runs around equal anchors that a single task compares; more are compared by shuffled rows.
+GROUP_RUNS = 10_000
+HASHED = "key long, context long, doc_id long, node long, at long, since int, copies long, runs long, hashes array<long>"
+PARTS = "key long, context long, first_id long, first_node long, first_at long, since int, until int"
+
+
+def _hashed_runs(length: int):
+    """The wanted runs of each text with the hashes of their windows, which count their place from the anchor."""
+    def task(frames):
+        hasher = RollingHash()
+        for frame in frames:
+            data, offsets = text_buffer(frame["text"])
+            for row in range(frame.num_rows):
+                sums, wanted = hasher.prefix(data[offsets[row]:offsets[row + 1]]), frame["wanted"].slice(row, 1).flatten()
+                for start in range(0, len(wanted), 5000):
+                    part = wanted.slice(start, 5000)
+                    counts, at, since = (part.field(c).to_numpy().astype(np.int64) for c in ("windows", "at", "since"))
+                    ends, own = np.append(0, np.cumsum(counts)), np.repeat(np.arange(len(part)), counts)
+                    since = since[own] + np.arange(len(own)) - ends[own]
+                    begin = at[own] + since
+                    hashes = hasher.of(sums, begin, begin + length) + mix(since.view(np.uint64))
+                    whole = pa.array(np.full(len(part), row))
+                    yield pa.record_batch([part.field("key"), part.field("context"), frame["doc_id"].take(whole), frame["node"].take(whole),
+                                           *[part.field(c) for c in ("at", "since", "copies", "runs")],
+                                           pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))],
+                                          [c.split()[0] for c in HASHED.split(", ")])
+    return task
+
+
+def _compared(length: int):
+    """The repeated spans of runs and their first copies; the input is sorted by key."""
+    def parts(runs: pa.RecordBatch) -> pa.RecordBatch:
+        ids, nodes, at, copies, since = (runs[c].to_numpy() for c in ("doc_id", "node", "at", "copies", "since"))
+        rank = np.empty(len(ids), np.int64)
+        rank[np.lexsort((at, nodes, ids))] = np.arange(len(ids))
+        counts, hashes = runs["hashes"].value_lengths().to_numpy().astype(np.int64), runs["hashes"].flatten().to_numpy()
+        own = np.repeat(np.arange(len(ids)), counts)
+        step = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.lexsort((rank[own], hashes))
+        own, step, hashes = own[order], step[order], hashes[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        sizes = np.diff(np.append(starts, len(own)))
+        again = np.repeat(np.add.reduceat(copies[own], starts) > 1, sizes)
+        own, step, first = own[again], step[again], np.repeat(own[starts], sizes)[again]
+        order = np.lexsort((step, first, own))
+        own, step, first = own[order], step[order], first[order]
+        new = np.append(True, (own[1:] != own[:-1]) | (first[1:] != first[:-1]))[:len(own)]
+        begin, end = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(own)])
+        row, source = own[begin], first[begin]
+        return pa.record_batch([runs["key"].take(pa.array(row)), runs["context"].take(pa.array(row)), pa.array(ids[source]), pa.array(nodes[source]),
+                                pa.array(at[source]), pa.array((since[row] + step[begin]).astype(np.int32)),
+                                pa.array((since[row] + step[end] + length).astype(np.int32))], [c.split()[0] for c in PARTS.split(", ")])
+
+    def task(frames):
+        rest = []
+        for frame in frames:
+            batch = pa.Table.from_batches([*rest, frame]).combine_chunks().to_batches()[0] if frame.num_rows else None
+            if batch:
+                keys = batch["key"].to_numpy()
+                whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next rows
+                if whole:
+                    yield parts(batch.slice(0, whole))
+                rest = [batch.slice(whole)]
+        if rest:
+            yield parts(rest[0])
+    return task
+
+
+def _summary(found: pa.Array) -> pa.Array:
+    out = []
+    for spans in found.to_pylist():
+        later = [s for s in spans if s["later"]]
+        every, gone = (merged(np.array([(s["since"], s["until"]) for s in some])).tolist() if some else [] for some in (spans, later))
+        out.append({"n_repeated": sum(b - a for a, b in every), "removed": [{"since": a, "until": b} for a, b in gone],
+                    "first_doc_ids": sorted({s["first_id"] for s in later})})
+    return pa.array(out, pa.struct([("n_repeated", pa.int64()), ("removed", pa.list_(pa.struct([("since", pa.int64()), ("until", pa.int64())]))),
+                                    ("first_doc_ids", pa.list_(pa.int64()))]))
 
 
 def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
     """Which parts of each text occur elsewhere, in the same text or another.
 
     Reads doc_id and text of ``docs`` and returns a row for each of its rows: doc_id, n_bytes,
-    n_repeated (bytes in runs of repeated chunks, first copies included), removed (spans of bytes
-    of later copies) and first_doc_ids (the documents that hold their first copies).  The first
-    copy is in the document with the smallest id.  Runs under ``shortest`` bytes count as chance.
-    Null texts are empty, null ids count as the largest, and rows that repeat an id and its text
-    share their result.
+    n_repeated (bytes in passages of at least ``shortest`` bytes that occur elsewhere, first copies
+    included), removed (spans of bytes of later copies) and first_doc_ids (the documents that hold
+    their first copies).  The first copy is in the document with the smallest id; what overlaps it
+    isn't a later copy.  Null texts are empty, null ids count as the largest, and rows that repeat
+    an id and its text share their result.
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("node"), "text")
-    chunks = stored(texts.mapInArrow(_chunks, "doc_id long, node long, high long, low long, since long, until long, again boolean"), "chunks")
-    first = chunks.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).where("copies > 1")
-    found = (chunks.join(first, ["high", "low"])
-             .withColumn("later", F.col("again") | (F.col("doc_id") != F.col("first_id")))
-             .groupBy("doc_id", "node").agg(F.collect_set(F.struct("since", "until", "later", "first_id")).alias("_chunks")))
-
-    def summary(repeated: pa.Array) -> pa.Array:
-        out = []
-        for found in repeated.to_pylist():
-            runs = _long_runs(found or [], shortest)
-            later = [c for c in found or [] if c["later"]]
-            gone = _long_runs(later, shortest)
-            ids = {c["first_id"] for c in later if any(a <= c["since"] < b for a, b in gone)}
-            out.append({"n_repeated": sum(b - a for a, b in runs), "removed": [{"since": a, "until": b} for a, b in gone],
-                        "first_doc_ids": sorted(ids)})
-        return pa.array(out, pa.struct([("n_repeated", pa.int64()), ("removed", pa.list_(pa.struct([("since", pa.int64()), ("until", pa.int64())]))),
-                                        ("first_doc_ids", pa.list_(pa.int64()))]))
-
+    anchors = texts.mapInArrow(find_anchors(shortest, 1, SEED), ANCHORS)
+    again = anchors.groupBy("key").count().where("count > 1").select("key")
+    matched = stored(anchors.select("key", "context", "doc_id", "node", "at", (F.col("first") - F.col("at")).cast("int").alias("since"), "windows")
+                     .join(again, "key"), "matched-anchors")
+    runs = stored(matched.groupBy("key", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "node", "at")).alias("first"),
+        F.first("since").alias("since"), F.first("windows").alias("windows")), "runs")
+    several = runs.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1")
+    whole = runs.join(several, "key", "left_anti").select(
+        "key", "context", "first", "since", (F.col("since") + F.col("windows") + shortest - 1).alias("until"))
+    wanted = stored(runs.join(several, "key").groupBy("first.doc_id", "first.node").agg(
+        F.collect_list(F.struct("key", "context", "first.at", "since", "windows", "copies", "runs")).alias("wanted")), "wanted")
+    hashed = stored(join_stored(texts, wanted, ["doc_id", "node"]).select("doc_id", "node", "text", "wanted")
+                    .mapInArrow(_hashed_runs(shortest), HASHED), "hashed-runs")
+    usual = (hashed.where(F.col("runs") <= GROUP_RUNS).repartition("key").sortWithinPartitions("key").mapInArrow(_compared(shortest), PARTS)
+             .select("key", "context", F.struct(F.col("first_id").alias("doc_id"), F.col("first_node").alias("node"), F.col("first_at").alias("at")).alias("first"),
+                     "since", "until"))
+    windows = hashed.where(F.col("runs") > GROUP_RUNS).select("*", F.posexplode("hashes").alias("step", "hash"))
+    firsts = windows.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "node", "at")).alias("first")).where("total > 1")
+    # All windows of a run hold its anchor, so those with the same first copy cover one span.
+    since = F.col("since") + F.col("step")
+    single = windows.select("hash", "key", "context", since.alias("since")).join(firsts, "hash").groupBy("key", "context", "first").agg(
+        F.min("since").alias("since"), (F.max("since") + shortest).alias("until"))
+    parts = usual.unionByName(single)
+    place, first = F.struct("doc_id", "node", "at"), F.col("first")
+    overlaps = (F.col("doc_id") == first["doc_id"]) & (F.col("node") == first["node"]) & (F.col("at") - first["at"] < shortest)
+    spans = matched.select("key", "context", "doc_id", "node", "at").join(whole.unionByName(parts), ["key", "context"]).select(
+        "doc_id", "node", F.struct((F.col("at") + F.col("since")).alias("since"), (F.col("at") + F.col("until")).alias("until"),
+                                   ((place != first) & ~overlaps).alias("later"), first["doc_id"].alias("first_id")).alias("span"))
     kind = "struct<n_repeated long, removed array<struct<since long, until long>>, first_doc_ids array<long>>"
-    found = found.withColumn("_found", F.arrow_udf(summary, kind)("_chunks")).drop("_chunks")
+    found = (spans.groupBy("doc_id", "node").agg(F.collect_set("span").alias("_spans"))
+             .select("doc_id", "node", F.arrow_udf(_summary, kind)("_spans").alias("_found")))
     sizes = texts.select("doc_id", "node", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return (sizes.join(found, ["doc_id", "node"], "left")
             .select(F.nullif("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "node", "n_bytes",

@@ -33,10 +33,10 @@ ANCHORS = "key long, context long, node long, doc_id long, at long, first long,
 PARTS = "key long, context long, since int, until int"
 
 
-def anchor_runs(data: np.ndarray, hasher: RollingHash, length: int):
+def anchor_runs(data: np.ndarray, hasher: RollingHash, length: int, prefix: int = PREFIX):
     """The anchors of all windows of one text: for each run of windows with the same anchor the
     hash of the anchor's prefix, the hash of the run's bytes, the anchor, first window and count."""
-    prefix = min(PREFIX, length)
+    prefix = min(prefix, length)
     sums = hasher.prefix(data)
     at = np.arange(len(data) - prefix + 1)
     keys = hasher.of(sums, at, at + prefix)
@@ -56,7 +56,7 @@ def anchor_runs(data: np.ndarray, hasher: RollingHash, length: int):
     return keys[at], contexts, at, first, count
 
 
-def _anchors(length: int, batches: int):
+def find_anchors(length: int, batches: int, prefix: int = PREFIX):
     def task(frames):
         hasher = RollingHash()
         for frame in frames:
@@ -66,7 +66,7 @@ def _anchors(length: int, batches: int):
                 # Pieces overlap by less than a window, so each window is in one piece.
                 for start in range(offsets[row], offsets[row + 1] - length + 1, PIECE):
                     piece = data[start:min(start + PIECE + length - 1, offsets[row + 1])]
-                    keys, contexts, at, first, count = anchor_runs(piece, hasher, length)
+                    keys, contexts, at, first, count = anchor_runs(piece, hasher, length, prefix)
                     moved = start - offsets[row]
                     found.append((keys, contexts, np.full(len(at), row), at + moved, first + moved, count))
                     size += len(at)
@@ -186,7 +186,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
     since, until; unsorted, may overlap) for texts that have any.  Repeats within a text count.
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), F.xxhash64("text").alias("node"), "text")
-    anchors = stored(texts.mapInArrow(_anchors(length, batches), ANCHORS), "anchors")
+    anchors = stored(texts.mapInArrow(find_anchors(length, batches), ANCHORS), "anchors")
     index, matches = SuffixIndex(), None
     for batch in range(batches):
         for found in index.add(anchors.where(F.col("batch") == batch).select("key"), batch == batches - 1):
