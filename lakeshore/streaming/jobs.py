@@ -23,8 +23,8 @@ from lakeshore.operators.common import top_n_per_group
 from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
 from lakeshore.sources.tables import format_utc, parse_text_time
+from lakeshore.streaming.keyed_table import KeyedTable, keep_newest
 from lakeshore.streaming.runner import file_stream, read_batches, run_batches, without_written, write_batch_once
-from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 
 LINE_KEY = ["file_path", "line_no"]
@@ -95,17 +95,22 @@ def read_startup_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir).drop("log_day")
 
 
-def _min_first_start(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return union_prev(prev, batch).groupBy("log_date", "mid").agg(F.min("first_start").alias("first_start"))
+def daily_devices(spark: SparkSession, out_root: str) -> KeyedTable:
+    """The first start of every device on every day."""
+    return KeyedTable(spark, f"{out_root}/devices", ["log_date", "mid"],
+                      lambda rows: rows.groupBy("log_date", "mid").agg(F.min("first_start").alias("first_start")))
+
+
+def _devices_per_hour(devices: DataFrame) -> DataFrame:
+    return devices.groupBy("log_date", format_utc("first_start", "HH").alias("log_hour")).agg(F.count(F.lit(1)).alias("devices"))
 
 
 def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the devices seen per day as a keyed table (first start per device and day), updated
     each batch, and publish after each batch the per-hour counts of first starts of the days the
-    batch touched (the latest published counts of a day are its current ones).  The table is
-    split by day, so a batch rewrites only the days it touches."""
-    devices = PartitionedSnapshotTable(spark, f"{out_root}/devices", _min_first_start, "log_date")
+    batch touched (the latest published counts of a day are its current ones)."""
+    devices = daily_devices(spark, out_root)
     lines = file_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger) \
         .where(F.col("file_path").startswith(APPLOG_FOLDER))
 
@@ -113,36 +118,30 @@ def start_daily_active_devices(spark: SparkSession, landing_dir: str, out_root:
         firsts = (logs.startup_records(batch)
                   .groupBy(format_utc("event_time", "yyyy-MM-dd").alias("log_date"), "mid")
                   .agg(F.min("event_time").alias("first_start")))
-        table = devices.apply(firsts, batch_id)
-        if table is None:
-            return
-        hourly = (table.groupBy("log_date", format_utc("first_start", "HH").alias("log_hour"))
-                  .agg(F.count(F.lit(1)).alias("devices")))
-        write_batch_once(spark, f"{out_root}/hourly", batch_id, lambda path: hourly.write.parquet(path))
+        days = [row[0] for row in firsts.select("log_date").distinct().collect()]
+        devices.apply(firsts, batch_id)
+        touched = devices.read(batch_id + 1, lambda level: level.where(F.col("log_date").isin(days)))
+        write_batch_once(spark, f"{out_root}/hourly", batch_id, lambda path: _devices_per_hour(touched).write.parquet(path))
 
     return run_batches(lines, handle, checkpoint)
 
 
 def read_daily_active(spark: SparkSession, out_root: str) -> DataFrame:
-    devices = PartitionedSnapshotTable(spark, f"{out_root}/devices", _min_first_start, "log_date").read()
-    return (devices.groupBy("log_date", format_utc("first_start", "HH").alias("log_hour"))
-            .agg(F.count(F.lit(1)).alias("devices")))
+    return _devices_per_hour(daily_devices(spark, out_root).read())
 
 
-def _replace_by_key(keys: Sequence[str]):
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if prev is None:
-            return batch
-        return prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch.select(*prev.columns))
-    return merge
+def totals_table(spark: SparkSession, root: str, keys: Sequence[str]) -> KeyedTable:
+    """Rows that a later batch replaces by key; ``batch_id`` tells which batch a row is from."""
+    return KeyedTable(spark, root, keys, keep_newest(keys, ["batch_id"]))
 
 
 def start_running_aggregate(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], table_root: str,
                             checkpoint: str) -> StreamingQuery:
     """Run a streaming aggregation in update mode and keep its latest totals in a keyed table;
     totals survive restarts through the checkpoint's state store."""
-    table = SnapshotTable(spark, table_root, _replace_by_key(keys))
-    return run_batches(aggregated, lambda b, i: table.apply(b, i), checkpoint, output_mode="update")
+    table = totals_table(spark, table_root, keys)
+    return run_batches(aggregated, lambda b, i: table.apply(b.withColumn("batch_id", F.lit(i).cast("long")), i), checkpoint,
+                       output_mode="update")
 
 
 def running_word_counts(posts_stream: DataFrame) -> DataFrame:
@@ -153,17 +152,18 @@ def running_warn_max(readings_stream: DataFrame) -> DataFrame:
     return sensors.warn_running_max(readings_stream)
 
 
-def _latest(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return sensors.latest_per_sensor(union_prev(prev, batch))
+def latest_readings(spark: SparkSession, root: str) -> KeyedTable:
+    """The latest reading of every sensor."""
+    return KeyedTable(spark, root, ["sensor_id"], sensors.latest_per_sensor)
 
 
 def start_sensor_latest(spark: SparkSession, readings_dir: str, table_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep each sensor's latest reading (last write wins by time, then temperature) as a
-    snapshot per batch; a replayed batch id rebuilds the same snapshot."""
-    table = SnapshotTable(spark, table_root, _latest)
+    """Keep each sensor's latest reading (last write wins by time, then temperature); a replayed
+    batch changes nothing."""
+    table = latest_readings(spark, table_root)
     readings = file_stream(spark, readings_dir, max_files_per_trigger=max_files_per_trigger)
-    return run_batches(readings, lambda b, i: table.apply(sensors.latest_per_sensor(b), i), checkpoint)
+    return run_batches(readings, table.apply, checkpoint)
 
 
 def start_rising_alerts(spark: SparkSession, readings_dir: str, out_root: str, checkpoint: str,
@@ -201,8 +201,7 @@ def start_sale_details(spark: SparkSession, orders_dir: str, details_dir: str, u
                        table_root: str, checkpoint: str, delay: str = "1 hour",
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Join the order change stream (its inserts), the order-line stream and the user table into
-    one wide sale row per line, upserted by detail_id into a keyed table split by the line's month
-    (a batch rewrites only the months it touches).
+    one wide sale row per line, upserted by detail_id into a keyed table.
 
     Both streams carry a watermark of ``delay`` on their own create time, which together with
     the join's time bounds lets Spark drop join state that can no longer match; redelivered
@@ -215,16 +214,14 @@ def start_sale_details(spark: SparkSession, orders_dir: str, details_dir: str, u
     details = (file_stream(spark, details_dir, max_files_per_trigger=max_files_per_trigger)
                .withColumn("dt", parse_text_time(F.col("create_time")))
                .withWatermark("dt", delay).dropDuplicatesWithinWatermark(["detail_id"]))
-    wide = orders_ops.sale_details(orders, details, users).withColumn(
-        "detail_month", F.substring("detail_create_time", 1, 7))
-    table = PartitionedSnapshotTable(spark, table_root, _replace_by_key(["detail_id"]), "detail_month")
-    return run_batches(wide, lambda b, i: table.apply(b, i), checkpoint)
+    table = totals_table(spark, table_root, ["detail_id"])
+    wide = orders_ops.sale_details(orders, details, users)
+    return run_batches(wide, lambda b, i: table.apply(b.withColumn("batch_id", F.lit(i).cast("long")), i), checkpoint)
 
 
 def read_sale_details(spark: SparkSession, table_root: str) -> DataFrame:
     """The current wide sale rows, one per detail_id."""
-    table = PartitionedSnapshotTable(spark, table_root, _replace_by_key(["detail_id"]), "detail_month")
-    return table.read().select(*SALE_COLUMNS)
+    return totals_table(spark, table_root, ["detail_id"]).read().select(*SALE_COLUMNS)
 
 
 def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpoint: str, delay: str = "1 day",

@@ -6,15 +6,15 @@ query goes on where it ended; every output is committed per batch, so a replay c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators import orders as ops
 from lakeshore.sinks.messages import publish
 from lakeshore.sources.tables import format_utc
+from lakeshore.streaming.keyed_table import KeyedTable, keep_newest
 from lakeshore.streaming.runner import file_stream, read_batches, run_batches, without_written, write_batch_once
-from lakeshore.streaming.state_table import PartitionedSnapshotTable, union_prev
 
 CHANGE_SCHEMA = ("change_id long, op string, change_ts timestamp, order_id long, user_id long, order_status string, "
                  "total_amount double, create_time string, operate_time string, consignee string, consignee_tel string, "
@@ -22,8 +22,6 @@ CHANGE_SCHEMA = ("change_id long, op string, change_ts timestamp, order_id long,
 CHANGE_COLUMNS = [column.split()[0] for column in CHANGE_SCHEMA.split(", ")]
 TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 CHANGE_TOPIC, INSERT_TOPIC = "order_change", "order_insert"
-# Current orders are split by a hash of their id; a batch rewrites only the parts it touches.
-TABLE_PARTS = 64
 
 
 def change_messages(changes: DataFrame) -> DataFrame:
@@ -50,23 +48,15 @@ def message_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: i
     return file_stream(spark, topic_dir, schema="key string, value string", max_files_per_trigger=max_files_per_trigger)
 
 
-def _latest_changes(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return ops.latest_change_per_key(union_prev(previous, batch), "order_id", ["change_ts", "change_id"])
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(TABLE_PARTS)).cast("int")
-
-
-def order_table(spark: SparkSession, root: str) -> PartitionedSnapshotTable:
+def order_table(spark: SparkSession, root: str) -> KeyedTable:
     """The latest change of every order.  Deletes stay as markers, so that an older change that
     comes late can't bring a deleted order back."""
-    return PartitionedSnapshotTable(spark, root, _latest_changes, "part")
+    return KeyedTable(spark, root, ["order_id"], keep_newest(["order_id"], ["change_ts", "change_id"]))
 
 
-def merge_orders(table: PartitionedSnapshotTable, changes: DataFrame, batch_id: int) -> None:
+def merge_orders(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
     """Merge a batch of changes into the stored table; doing so again changes nothing."""
-    table.apply(changes.select(*CHANGE_COLUMNS, _part().alias("part")), batch_id)
+    table.apply(changes.select(*CHANGE_COLUMNS), batch_id)
 
 
 def start_order_feed(messages: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:

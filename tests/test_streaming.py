@@ -15,7 +15,6 @@ from table_checks import assert_same_rows, tables
 from lakeshore.plans import clickstream, logs, sensors, social
 from lakeshore.streaming import jobs
 from lakeshore.streaming.runner import file_stream, read_batches, write_batch_once
-from lakeshore.streaming.state_table import PartitionedSnapshotTable, SnapshotTable, union_prev
 
 SF = "sf0.01"
 
@@ -110,7 +109,7 @@ def test_running_word_count_survives_restart(spark):
         _land(landing, step, start=start)
         stream = file_stream(spark, landing, max_files_per_trigger=1).dropDuplicates(["action_id"])
         _run(jobs.start_running_aggregate(spark, jobs.running_word_counts(stream), ["word"], table_root, ckpt))
-    got = SnapshotTable(spark, table_root, None).read()
+    got = jobs.totals_table(spark, table_root, ["word"]).read()
     assert_same_rows(got.select("word", "count"), social.post_word_count(spark, tables(SF)).toPandas())
 
 
@@ -119,13 +118,13 @@ def test_sensor_latest_stream_and_replayed_batch(spark):
     landing, ckpt, table_root = f"{root}/landing", f"{root}/ckpt", f"{root}/table"
     _land(landing, _split("sensor_readings", 5))
     _run(jobs.start_sensor_latest(spark, landing, table_root, ckpt, max_files_per_trigger=1))
-    table = SnapshotTable(spark, table_root, jobs._latest)
+    table = jobs.latest_readings(spark, table_root)
     want = sensors.sensor_latest_upsert(spark, tables(SF)).toPandas()
     assert_same_rows(table.read(), want)
-    # Replaying the last batch (the last landed file, one file per batch) rebuilds the same snapshot.
-    from lakeshore.operators.sensors import latest_per_sensor
-    last = table.latest_version()
-    table.apply(latest_per_sensor(spark.read.parquet(f"{landing}/part-00004.parquet")), last)
+    # Replaying the last batch changes nothing, even with other rows.
+    last = table.commit()
+    table.apply(spark.read.parquet(f"{landing}/part-00004.parquet").withColumn("ts", F.lit("2030-01-01").cast("timestamp")), last["batch_id"])
+    assert table.commit() == last
     assert_same_rows(table.read(), want)
 
 
@@ -182,19 +181,6 @@ def test_sale_detail_stream_upserts_one_row_per_line(spark):
     assert_same_rows(got, orders.sale_detail_wide(spark, tables(SF)).toPandas())
 
 
-def test_snapshot_merge_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="snap-")
-    table = SnapshotTable(spark, root, lambda p, b: union_prev(p, b).groupBy("k").agg(F.max("v").alias("v")))
-    b0 = spark.createDataFrame([(1, 5), (2, 1)], "k int, v int")
-    b1 = spark.createDataFrame([(1, 3), (3, 7)], "k int, v int")
-    table.apply(b0, 0)
-    table.apply(b1, 1)
-    first = sorted(map(tuple, table.read().collect()))
-    table.apply(b1, 1)
-    assert sorted(map(tuple, table.read().collect())) == first == [(1, 5), (2, 1), (3, 7)]
-    assert pd.DataFrame(first).shape == (3, 2)
-
-
 def test_replayed_batch_is_written_once(spark):
     root = tempfile.mkdtemp(prefix="batches-")
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
@@ -205,17 +191,3 @@ def test_replayed_batch_is_written_once(spark):
     write_batch_once(spark, f"{root}/out", 1, lambda path: again.write.parquet(path))
     got = sorted(tuple(r) for r in read_batches(spark, f"{root}/out").collect())
     assert got == [(1, "a"), (2, "b"), (9, "z")]
-
-
-def test_partitioned_snapshot_rewrites_only_touched_parts(spark):
-    root = tempfile.mkdtemp(prefix="parts-")
-    def merge(prev, batch):
-        return union_prev(prev, batch).groupBy("day", "k").agg(F.min("v").alias("v"))
-
-    table = PartitionedSnapshotTable(spark, root, merge, "day")
-    table.apply(spark.createDataFrame([("d1", 1, 5), ("d2", 1, 7)], "day string, k int, v int"), 0)
-    table.apply(spark.createDataFrame([("d2", 1, 3), ("d2", 2, 9)], "day string, k int, v int"), 1)
-    # A replay of batch 1 changes nothing.
-    table.apply(spark.createDataFrame([("d2", 1, 3), ("d2", 2, 9)], "day string, k int, v int"), 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("d1", 1, 5), ("d2", 1, 3), ("d2", 2, 9)]
-    assert {part: commit["version"] for part, commit in table.latest().items()} == {"d1": 0, "d2": 1}
