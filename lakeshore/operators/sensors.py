@@ -156,16 +156,21 @@ def late_rows(arrivals: DataFrame, delay_seconds: float = 3.0) -> DataFrame:
             .select("sensor_id", "ts", "temperature", "watermark"))
 
 
-def closed_window_counts(arrivals: DataFrame, delay_seconds: float = 3.0, size: str = "5 seconds") -> DataFrame:
+def window_readings(marked: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Readings per sensor and window, dropping rows whose window had closed (window end at or
     before the row's watermark) when they arrived."""
-    marked = arrival_watermarks(arrivals, delay_seconds).withColumn("w", F.window("ts", size))
+    marked = marked.withColumn("w", F.window("ts", size))
     kept = marked.where(F.col("watermark").isNull() | (F.col("w.end") > F.col("watermark")))
     return (kept.groupBy("sensor_id", "w").agg(F.count(F.lit(1)).alias("readings"))
             .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "readings"))
 
 
+def closed_window_counts(arrivals: DataFrame, delay_seconds: float = 3.0, size: str = "5 seconds") -> DataFrame:
+    """The readings of every window once all of them are closed."""
+    return window_readings(arrival_watermarks(arrivals, delay_seconds), size)
+
+
 def newest_versions(arrivals: DataFrame, versions: int = 3) -> DataFrame:
     """Each sensor as a versioned cell (version = ts): a rewrite of a version replaces it (the
     last arrival wins), and the ``versions`` newest versions are kept."""

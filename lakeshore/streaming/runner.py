@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 _COMMITS = "batch_id long, path string"
 
@@ -56,10 +57,11 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return writer.foreachBatch(handle_once).start()
 
 
-def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """(batch_id, path) of every committed batch under ``root``, one path per batch id."""
+def committed_batches(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame | None:
+    """(batch_id, path) of every committed batch under ``root``, one path per batch id, or of one batch."""
+    folder = f"{root.rstrip('/')}/_commits" + ("" if batch_id is None else f"/{int(batch_id)}")
     try:
-        commits = spark.read.schema(_COMMITS).json(f"{root.rstrip('/')}/_commits")
+        commits = spark.read.schema(_COMMITS).option("recursiveFileLookup", True).json(folder)
     except AnalysisException:
         return None
     return commits.groupBy("batch_id").agg(F.min("path").alias("path"))
@@ -71,26 +73,40 @@ def write_batch_once(spark: SparkSession, root: str, batch_id: int, write: Calla
     ``write(path)`` writes the output to a new folder; the folder is committed afterwards.
     Returns the committed folder of the batch.
     """
-    commits = committed_batches(spark, root)
-    if commits is not None:
-        done = commits.where(F.col("batch_id") == int(batch_id)).select("path").first()
-        if done is not None:
-            return done[0]
+    commits = committed_batches(spark, root, batch_id)
+    done = None if commits is None else commits.select("path").first()
+    if done is not None:
+        return done[0]
     target = f"{root.rstrip('/')}/written_batch={int(batch_id)}-{uuid.uuid4().hex}"
     write(target)
     (spark.createDataFrame([(int(batch_id), target)], _COMMITS).coalesce(1)
-     .write.mode("append").json(f"{root.rstrip('/')}/_commits"))
+     .write.mode("append").json(f"{root.rstrip('/')}/_commits/{int(batch_id)}"))
     return target
 
 
+def write_outputs_once(spark: SparkSession, root: str, batch_id: int, outputs: dict[str, DataFrame]) -> str:
+    """Write several outputs of a batch, each to a folder of its name; all of them count, or none."""
+    def write(path: str) -> None:
+        for name, rows in outputs.items():
+            rows.write.parquet(f"{path}/{name}")
+    return write_batch_once(spark, root, batch_id, write)
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, output: str, schema: str | StructType) -> DataFrame:
+    """One output of one batch under ``root``, or no rows if there was no such batch."""
+    commits = committed_batches(spark, root, batch_id)
+    done = None if commits is None else commits.select("path").first()
+    return spark.createDataFrame([], schema) if done is None else spark.read.schema(schema).parquet(f"{done[0]}/{output}")
+
+
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema=None,
-                 before: int | None = None) -> DataFrame | None:
+                 before: int | None = None, output: str = "") -> DataFrame | None:
     """The committed output of every batch under ``root`` (one attempt per batch id), or of those
-    ``before`` a batch id."""
+    ``before`` a batch id.  ``output`` names one of several outputs."""
     commits = committed_batches(spark, root)
     if commits is not None and before is not None:
         commits = commits.where(F.col("batch_id") < before)
-    paths = [] if commits is None else [r.path for r in commits.orderBy("batch_id").collect()]
+    paths = [] if commits is None else [f"{r.path}/{output}" for r in commits.orderBy("batch_id").collect()]
     if not paths:
         return None
     # With the common root, batches that are split into folders of their own read as one table.
