@@ -66,3 +66,11 @@ def cell_versions(cells: DataFrame, row_key: str, version: str, versions: int =
     exchange of survivors.
     """
     return top_n_per_group(cells, [row_key], [F.col(version).desc()], versions, rank_col)
+
+
+def delete_newest_version(cells: DataFrame, keys: DataFrame, row_key: str, version: str) -> DataFrame:
+    """``cells`` without the newest version of each row key in ``keys``, so that the one before it becomes
+    current.  A key that is listed twice loses one version; unknown keys are no-ops."""
+    listed = cells.join(keys.select(row_key), row_key, "left_semi")
+    newest = listed.groupBy(row_key).agg(F.max(version).alias(version))
+    return cells.join(newest, [row_key, version], "left_anti")

@@ -191,3 +191,27 @@ def area_category_grid(visits: DataFrame, cities: DataFrame) -> DataFrame:
     return (grid.join(counts, ["area", "click_category_id"], "left")
             .select("area", "click_category_id",
                     F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks")))
+
+
+def category_conversion(visits: DataFrame) -> DataFrame:
+    """Per clicked category: sessions that click it, then order it, and then pay for it.
+
+    A step counts if it comes at or after the first time of the step before.  Each step keeps one time
+    per session and category, so no session is gathered in one place.
+    """
+    clicked = F.col("click_category_id") != -1
+    ordered = ~clicked & (F.col("order_category_ids") != "null")
+    paid = ~clicked & ~ordered & (F.col("pay_category_ids") != "null")
+    key = ["session_id", "category_id"]
+    first = (visits.where(clicked).groupBy("session_id", F.col("click_category_id").alias("category_id"))
+             .agg(F.min("event_time").alias("clicked")))
+    for step, where, ids in (("ordered", ordered, "order_category_ids"), ("paid", paid, "pay_category_ids")):
+        before = first.columns[-1]
+        actions = (visits.where(where).select("session_id", F.explode(split_ids(ids)).alias("category_id"), F.col("event_time").alias(step))
+                   .distinct())
+        later = (actions.join(first.select(*key, before), key).where(F.col(step) >= F.col(before))
+                 .groupBy(*key).agg(F.min(step).alias(step)))
+        first = first.join(later, key, "left")
+    counts = first.groupBy("category_id").agg(*[F.count(step).alias(step) for step in ("clicked", "ordered", "paid")])
+    return counts.select("*", (F.col("ordered") / F.col("clicked")).alias("order_rate"),
+                         F.try_divide("paid", "ordered").alias("pay_rate"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import analyse
@@ -36,49 +36,67 @@ def search_term(docs: DataFrame, doc_id: str, field: str, terms: Sequence[str])
     return F.broadcast(terms_df).join(toks, F.col("term") == F.col("token")).select("term", doc_id)
 
 
-def search_match(docs: DataFrame, doc_id: str, field: str, queries: Sequence[tuple[int, str]],
-                 k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """Top ``k`` documents per query by BM25 over the query's distinct analysed tokens.
+def query_tokens(spark: SparkSession, queries: Sequence[tuple[int, str]]) -> DataFrame:
+    """(query_id, token) for the distinct tokens of each query."""
+    return (spark.createDataFrame(list(queries), "query_id int, text string")
+            .select("query_id", F.explode(F.array_distinct(analyse(F.col("text")))).alias("token")))
+
 
-    Ranking uses the score rounded to 6 decimals (then doc id) so ties are stable.
+def rank_matches(found: DataFrame, queries: DataFrame, lengths: DataFrame, doc_id: str, k: int, k1: float, b: float) -> DataFrame:
+    """Top ``k`` documents per query by BM25.
+
+    ``found`` has (doc_id, token, tf, dl) for the tokens of the queries, ``lengths`` the number of tokens,
+    ``dl``, of every document.  Ranking uses the score rounded to 6 decimals (then doc id) so ties are stable.
     """
-    spark = docs.sparkSession
-    q = (spark.createDataFrame(list(queries), "query_id int, text string")
-         .select("query_id", F.explode(F.array_distinct(analyse(F.col("text")))).alias("token")))
-    toks = docs.select(doc_id, analyse(F.col(field)).alias("toks"))
-    stats = toks.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avgdl"))
-    tf = (toks.select(doc_id, F.size("toks").alias("dl"), F.explode("toks").alias("token"))
-          .join(F.broadcast(q.select("token").distinct()), "token")
-          .groupBy(doc_id, "token", "dl").agg(F.count(F.lit(1)).alias("tf")))
-    df_t = tf.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    scored = (tf.join(df_t, "token").crossJoin(F.broadcast(stats))
+    stats = lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+    df_t = found.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
+    scored = (found.join(df_t, "token").crossJoin(F.broadcast(stats))
               .withColumn("idf", F.log(1 + (F.col("n_docs") - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5)))
               .withColumn("part", F.col("idf") * F.col("tf") * (k1 + 1)
                           / (F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl")))))
-    per_query = (scored.join(F.broadcast(q), "token")
+    per_query = (scored.join(F.broadcast(queries), "token")
                  .groupBy("query_id", doc_id).agg(F.sum("part").alias("score")))
     ranked = top_n_per_group(per_query, ["query_id"],
                              [F.round("score", 6).desc(), F.col(doc_id)], k)
     return ranked.select("query_id", doc_id, "score", F.col("rank").cast("int"))
 
 
-def search_phrase(docs: DataFrame, doc_id: str, field: str, phrases: Sequence[str]) -> DataFrame:
-    """(phrase, doc, occurrences): positions where the phrase's tokens appear adjacent, in order.
+def search_match(docs: DataFrame, doc_id: str, field: str, queries: Sequence[tuple[int, str]],
+                 k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Top ``k`` documents per query by BM25 over the query's distinct analysed tokens."""
+    q = query_tokens(docs.sparkSession, queries)
+    toks = docs.select(doc_id, analyse(F.col(field)).alias("toks")).withColumn("dl", F.size("toks"))
+    tf = (toks.select(doc_id, "dl", F.explode("toks").alias("token"))
+          .join(F.broadcast(q.select("token").distinct()), "token")
+          .groupBy(doc_id, "token", "dl").agg(F.count(F.lit(1)).alias("tf")))
+    return rank_matches(tf, q, toks, doc_id, k, k1, b)
+
+
+def phrase_tokens(spark: SparkSession, phrases: Sequence[str]) -> DataFrame:
+    """(phrase, i, token) for every token of each phrase."""
+    return (spark.createDataFrame([(p,) for p in phrases], "phrase string")
+            .select("phrase", F.posexplode(analyse(F.col("phrase"))).alias("i", "token")))
+
+
+def count_phrases(places: DataFrame, tokens: DataFrame, doc_id: str) -> DataFrame:
+    """(phrase, doc, occurrences) from the places (doc_id, pos, token) of the phrases' tokens.
 
     Each matching (posting, phrase token) pair votes for the start position ``pos - i``; a
     start with as many votes as the phrase has tokens is an occurrence.
     """
-    spark = docs.sparkSession
-    ph = (spark.createDataFrame([(p,) for p in phrases], "phrase string")
-          .select("phrase", F.posexplode(analyse(F.col("phrase"))).alias("i", "token")))
-    lengths = ph.groupBy("phrase").agg(F.count(F.lit(1)).alias("len"))
-    votes = (postings(docs, doc_id, field).join(F.broadcast(ph), "token")
+    lengths = tokens.groupBy("phrase").agg(F.count(F.lit(1)).alias("len"))
+    votes = (places.join(F.broadcast(tokens), "token")
              .groupBy("phrase", doc_id, (F.col("pos") - F.col("i")).alias("start"))
              .agg(F.count(F.lit(1)).alias("votes")))
     return (votes.join(F.broadcast(lengths), "phrase").where(F.col("votes") == F.col("len"))
             .groupBy("phrase", doc_id).agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def search_phrase(docs: DataFrame, doc_id: str, field: str, phrases: Sequence[str]) -> DataFrame:
+    """(phrase, doc, occurrences): where the phrase's tokens appear adjacent, in order."""
+    return count_phrases(postings(docs, doc_id, field), phrase_tokens(docs.sparkSession, phrases), doc_id)
+
+
 def _vocabulary_matches(docs: DataFrame, doc_id: str, field: str, matched) -> DataFrame:
     """(word, doc) pairs where ``matched(token)`` lists the words a vocabulary token satisfies.
 

@@ -264,3 +264,24 @@ def visit_partitioned_write(spark: SparkSession, tables_dir: str, table_path: st
 
 
 VISIT_PARTITIONED_WRITE_SQL = "SELECT * FROM visit_actions"
+
+
+def category_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions go from clicking a category to ordering and to paying for it."""
+    return ops.category_conversion(visit_actions(spark, tables_dir))
+
+
+CATEGORY_CONVERSION_SQL = """
+WITH v AS (SELECT DISTINCT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS t FROM visit_actions
+           WHERE try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+c AS (SELECT session_id, click_category_id AS category_id, min(t) AS t FROM v WHERE click_category_id <> -1 GROUP BY ALL),
+o AS (SELECT session_id, t, try_cast(trim(unnest(string_split(order_category_ids, ','))) AS BIGINT) AS category_id FROM v
+      WHERE click_category_id = -1 AND order_category_ids <> 'null'),
+fo AS (SELECT session_id, category_id, min(o.t) AS t FROM o JOIN c USING (session_id, category_id) WHERE o.t >= c.t GROUP BY ALL),
+p AS (SELECT session_id, t, try_cast(trim(unnest(string_split(pay_category_ids, ','))) AS BIGINT) AS category_id FROM v
+      WHERE click_category_id = -1 AND order_category_ids = 'null' AND pay_category_ids <> 'null'),
+fp AS (SELECT DISTINCT session_id, category_id FROM p JOIN fo USING (session_id, category_id) WHERE p.t >= fo.t)
+SELECT category_id, count(*) AS clicked, count(fo.t) AS ordered, count(fp.session_id) AS paid,
+       count(fo.t) / count(*) AS order_rate, count(fp.session_id) / nullif(count(fo.t), 0) AS pay_rate
+FROM c LEFT JOIN fo USING (session_id, category_id) LEFT JOIN fp USING (session_id, category_id) GROUP BY category_id
+"""

@@ -10,6 +10,7 @@ from lakeshore.operators import search
 from lakeshore.session import work_path
 from lakeshore.sinks.files import replace_version, write_clustered
 from lakeshore.sources.tables import ratings, read_table
+from lakeshore.sources.text_index import TextIndex
 
 DESCRIPTION = "descri"
 TEXT_FIELDS = ("name", "descri", "language", "genres", "actors", "directors")
@@ -152,3 +153,20 @@ def movie_search_fuzzy(spark: SparkSession, tables_dir: str,
 def movie_search_all_fields(spark: SparkSession, tables_dir: str, keywords=("Velvet", "drama")) -> DataFrame:
     """Movies holding any keyword in any text field, with the number of such fields."""
     return search.search_all_fields(_movies(spark, tables_dir), "movie_id", TEXT_FIELDS, list(keywords))
+
+
+def movie_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored word index of all movie texts: the places of every token by field and movie."""
+    index = TextIndex(spark, work_path(spark, "indexes", "movies"), "movie_id", TEXT_FIELDS)
+    index.add(_movies(spark, tables_dir), 0)
+    return index.entries()
+
+
+MOVIE_SEARCH_INDEX_SQL = r"""
+WITH t AS (UNPIVOT (SELECT movie_id, name, descri, language, genres, actors, directors FROM movies)
+           ON name, descri, language, genres, actors, directors INTO NAME field VALUE text),
+a AS (SELECT field, movie_id, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS tokens FROM t),
+p AS (SELECT field, movie_id, len(tokens) AS field_tokens, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS position FROM a)
+SELECT token, field, movie_id, list_sort(list(CAST(position AS INTEGER))) AS positions, CAST(field_tokens AS INTEGER) AS field_tokens
+FROM p GROUP BY ALL
+"""

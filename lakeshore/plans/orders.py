@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import orders as ops
@@ -217,3 +217,27 @@ WITH c AS (
 k AS (SELECT DISTINCT row_key FROM c WHERE qualifier = 'user_level' AND value = '5' ORDER BY row_key LIMIT 100)
 SELECT row_key, qualifier, value FROM c WHERE starts_with(qualifier, 'user_') AND row_key IN (SELECT row_key FROM k)
 """
+
+
+def order_status_versions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every order's status as a versioned cell, after deleting the newest version for orders that the
+    feed deletes.  The versions that remain are written as the new table."""
+    from lakeshore.operators.cells import delete_newest_version
+    changes = _changes(spark, tables_dir)
+    versions = (changes.where(F.col("op").isin("INSERT", "UPDATE")).groupBy("order_id", "change_ts")
+                .agg(F.max_by("order_status", "change_id").alias("order_status")))
+    left = delete_newest_version(versions, changes.where("op = 'DELETE'"), "order_id", "change_ts")
+    rank = F.row_number().over(Window.partitionBy("order_id").orderBy(F.col("change_ts").desc()))
+    left = left.select("order_id", rank.alias("version_rank"), "change_ts", "order_status")
+    path = table_path or work_path(spark, "tables", "order_status")
+    left.write.parquet(path)
+    return spark.read.schema(left.schema).parquet(path)
+
+
+ORDER_STATUS_VERSIONS_SQL = """
+WITH v AS (SELECT order_id, change_ts, arg_max(order_status, change_id) AS order_status FROM shop_orders
+           WHERE op IN ('INSERT', 'UPDATE') GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_ts DESC)
+                - CASE WHEN order_id IN (SELECT order_id FROM shop_orders WHERE op = 'DELETE') THEN 1 ELSE 0 END AS n FROM v)
+SELECT order_id, CAST(n AS INTEGER) AS version_rank, change_ts, order_status FROM r WHERE n > 0
+"""

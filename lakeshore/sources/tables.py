@@ -17,6 +17,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """The same path as a pattern: a stream takes a single file only as the match of one."""
+    return f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The named table as stored."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -29,6 +29,7 @@ from lakeshore.streaming.runner import file_stream, read_batches, run_batches, w
 
 LINE_KEY = ["file_path", "line_no"]
 TOPICS = (logs.START_TOPIC, logs.EVENT_TOPIC, logs.REJECTED)
+LINE_COUNTS = ("valid_start", "valid_event", "rejected")
 
 
 def _app_log_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -40,23 +41,24 @@ def _app_log_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 def start_app_log_ingest(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validate app-log lines as they land and route each to the output of its topic:
-    topic_start, topic_event, or rejected with the reason.  Per batch, ``counts`` gets the numbers of
-    valid and rejected lines.  Redelivered copies of a line are dropped, late lines are kept."""
+    topic_start, topic_event, or rejected with the reason.  Per batch and day of arrival, ``counts``
+    gets the numbers of valid and rejected lines.  Redelivered copies of a line are dropped, late
+    lines are kept."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = logs.validate_logs(batch).select("log_day", *LINE_KEY, "topic", "reject_reason", "line").persist()
-        written = {}
+        routed = logs.validate_logs(batch).select("log_day", *LINE_KEY, "received_at", "topic", "reject_reason", "line").persist()
+        written = []
         for topic in TOPICS:
             root = f"{out_root}/{topic}"
             target = write_batch_once(
                 spark, root, batch_id,
                 lambda path: without_written(routed.where(F.col("topic") == topic), root, batch_id, LINE_KEY, "log_day")
                 .sortWithinPartitions("log_day").write.parquet(path))
-            # The count of a written folder comes from its file footers.
-            written[topic] = spark.read.schema(routed.schema).parquet(target).count()
+            written.append(spark.read.schema(routed.schema).parquet(target))
         routed.unpersist()
-        rejected = written.pop(logs.REJECTED)
-        counts = spark.createDataFrame([(int(batch_id), sum(written.values()), rejected)], "batch_id long, valid long, rejected long")
-        write_batch_once(spark, f"{out_root}/counts", batch_id, lambda path: counts.coalesce(1).write.json(path))
+        day = F.to_date(format_utc("received_at", "yyyy-MM-dd")).alias("arrival_date")
+        counts = reduce(DataFrame.union, written).groupBy(day).agg(
+            *[F.count_if(F.col("topic") == topic).alias(name) for name, topic in zip(LINE_COUNTS, TOPICS)])
+        write_batch_once(spark, f"{out_root}/counts", batch_id, lambda path: counts.coalesce(1).write.parquet(path))
 
     return run_batches(_app_log_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 
@@ -69,8 +71,25 @@ def read_app_log_topics(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_app_log_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The valid and rejected line counts of every committed batch."""
-    return read_batches(spark, f"{out_root}/counts", "json", "batch_id long, valid long, rejected long")
+    """The valid and rejected line counts of every day of arrival."""
+    counts = read_batches(spark, f"{out_root}/counts")
+    return counts.groupBy("arrival_date").agg(*[F.sum(name).alias(name) for name in LINE_COUNTS])
+
+
+def replay_app_log(spark: SparkSession, lines: DataFrame, work_root: str) -> DataFrame:
+    """Run stored log lines through the ingest again, a batch for each day of arrival (UTC), and return
+    the counts of each day.  The stream stops after every day and goes on with the next one.
+
+    The lines of a day are read by their time of arrival, so storage in that order is read once.
+    """
+    lines = lines.where(F.col("file_path").startswith(APPLOG_FOLDER))
+    day_us = 24 * 3600 * 1_000_000
+    days = lines.select(F.floor(F.unix_micros("received_at") / day_us).alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        since, until = (F.timestamp_micros(F.lit(int(d) * day_us)) for d in (day, day + 1))
+        lines.where((F.col("received_at") >= since) & (F.col("received_at") < until)).write.mode("append").parquet(f"{work_root}/landing")
+        start_app_log_ingest(spark, f"{work_root}/landing", f"{work_root}/out", f"{work_root}/checkpoint").awaitTermination()
+    return read_app_log_counts(spark, f"{work_root}/out")
 
 
 def start_startup_buckets(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,

@@ -16,14 +16,14 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _COMMIT = "batch_id long, levels array<struct<path: string, rows: long>>, schema string"
 
 
-def keep_newest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def keep_newest(keys: Sequence[str], order: Sequence[str | Column]) -> Callable[[DataFrame], DataFrame]:
     """Combine rows by keeping the one with the greatest ``order`` of each key."""
     def combine(rows: DataFrame) -> DataFrame:
         rest = [c for c in rows.columns if c not in keys]

@@ -46,8 +46,8 @@ def test_app_log_ingest_resumes_without_loss_or_repeats(spark):
     _run(jobs.start_app_log_ingest(spark, landing, out, ckpt, max_files_per_trigger=1))
     got = jobs.read_app_log_topics(spark, out)
     assert_same_rows(got, logs.app_log_lines(spark, tables(SF)).toPandas())
-    counts = jobs.read_app_log_counts(spark, out).agg(F.sum("valid"), F.sum("rejected")).first()
-    assert counts[0] + counts[1] == got.count()
+    counts = jobs.read_app_log_counts(spark, out).agg(*[F.sum(name) for name in jobs.LINE_COUNTS]).first()
+    assert sum(counts) == got.count()
 
 
 def test_startup_bucket_stream_resumes_without_duplicate_files(spark):
