@@ -24,8 +24,10 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Encoded units that a task keeps; beyond it starts anew.
-KEPT_UNITS = 400_000
+KEPT_UNITS = 100_000
 GROUP_UNITS = 200
+# Texts that are encoded and given back at once.
+GROUP_TEXTS = 1000
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -204,10 +206,10 @@ def encode_pieces(data: bytes) -> Callable[[Column | str], Column]:
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = parse_model(data)
         encoder = (UnitEncoder if UnitEncoder.fits(model) else TextEncoder)(model)
-        empty = pa.array([], pa.list_(pa.int32())), np.zeros(0, bool)
         for text in texts:
-            tokens, same = zip(empty, *encoder.encode(text))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(tokens), pa.array(np.concatenate(same))], ["tokens", "round_trip"])
+            for at in range(0, len(text), GROUP_TEXTS):
+                for tokens, same in encoder.encode(text.slice(at, GROUP_TEXTS)):
+                    yield pa.StructArray.from_arrays([tokens, pa.array(same)], ["tokens", "round_trip"])
     return F.arrow_udf(encode, "struct<tokens array<int>, round_trip boolean>")
 
 
