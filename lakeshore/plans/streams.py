@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.session import work_path
 from lakeshore.sources.tables import read_table, table_pattern
-from lakeshore.streaming import jobs, order_value, readings
+from lakeshore.streaming import jobs, order_history, order_value, readings
 from lakeshore.streaming.runner import read_batches
 
 
@@ -61,3 +61,18 @@ v AS (SELECT *, coalesce(regexp_full_match(body, '\s*\{(.*\})?\s*', 's') AND reg
 SELECT arrival_date, count(*) FILTER (WHERE valid AND is_start) AS valid_start, count(*) FILTER (WHERE valid AND NOT is_start) AS valid_event,
        count(*) FILTER (WHERE NOT valid) AS rejected FROM v GROUP BY arrival_date
 """
+
+
+def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with the time in which it held."""
+    out = work_path(spark, "streams", "order-history")
+    order_history.start_order_history(spark, table_pattern(tables_dir, "shop_orders"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return order_history.order_versions(spark, f"{out}/table")
+
+
+ORDER_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_orders
+           QUALIFY row_number() OVER (PARTITION BY order_id, change_ts ORDER BY change_id DESC) = 1),
+v AS (SELECT *, lead(change_ts) OVER (PARTITION BY order_id ORDER BY change_ts) AS valid_to FROM c)
+SELECT order_id, change_ts AS valid_from, valid_to, change_id, user_id, order_status, total_amount FROM v WHERE op <> 'DELETE'
+"""

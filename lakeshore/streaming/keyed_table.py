@@ -96,10 +96,11 @@ class KeyedTable:
         return levels[0] if len(levels) == 1 else self.combine(reduce(DataFrame.unionByName, levels))
 
     def rows_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
-        """The rows whose keys are in ``wanted``; parts of the table outside the range of its first key are skipped."""
+        """The rows whose keys, or the first of them, are in ``wanted``.  Parts of the table outside the range of the
+        first key are skipped."""
         key = self.keys[0]
         low, high = wanted.agg(F.min(key), F.max(key)).first()
-        wanted = wanted.select(*self.keys).distinct()
+        wanted = wanted.select(*[k for k in self.keys if k in wanted.columns]).distinct()
         return self.read(before, partial(_chosen, key=key, low=low, high=high, wanted=wanted))
 
 

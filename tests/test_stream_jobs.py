@@ -9,7 +9,7 @@ import pytest
 from table_checks import assert_matches_sql, assert_same_rows, duck_query, tables
 
 from lakeshore.plans import clickstream, orders, sensors, streams
-from lakeshore.streaming import order_value
+from lakeshore.streaming import order_history, order_value
 from lakeshore.streaming.runner import read_batches
 
 
@@ -44,3 +44,23 @@ def test_order_value_corrects_hours_across_batches(spark, scratch_dir):
     # The newest published row of each hour is its current one.
     published = read_batches(spark, f"{out}/hours").toPandas().drop_duplicates(["order_date", "order_hour"], keep="last")
     assert len(published) >= len(want)
+
+
+def test_order_history_takes_late_changes_in_their_place(spark, scratch_dir):
+    rows = pq.read_table(f"{tables('odd')}/shop_orders.parquet")
+    half, inputs, table = rows.num_rows // 2, f"{scratch_dir}/in", f"{scratch_dir}/table"
+    rows = rows.sort_by([("change_ts", "descending")])
+    os.makedirs(inputs)
+    for k, piece in enumerate([rows.slice(0, half), rows.slice(half - 100)]):  # the newest come first, some of them twice
+        pq.write_table(piece, f"{inputs}/part-{k}.parquet")
+        order_history.start_order_history(spark, inputs, table, f"{scratch_dir}/c").awaitTermination()
+    found = order_history.order_versions(spark, table).cache()
+    assert_matches_sql(found, tables("odd"), streams.ORDER_VERSIONS_SQL)
+    now = orders.order_state_merge(spark, tables("odd")).select("order_id", "order_status")
+    assert_same_rows(order_history.orders_as_of(found, "2100-01-01").select("order_id", "order_status"), now.toPandas())
+    order_history.apply_changes(order_history.history_table(spark, table), spark.read.parquet(inputs).limit(5), 1)
+    assert order_history.order_versions(spark, table).count() == found.count()
+
+
+def test_order_versions_match_sql(spark):
+    assert_matches_sql(streams.order_versions(spark, tables("sf0.01")), tables("sf0.01"), streams.ORDER_VERSIONS_SQL)
