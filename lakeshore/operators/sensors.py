@@ -263,59 +263,41 @@ def rising_alerts(readings: DataFrame, min_rise: float = 0.1, hold_seconds: floa
     return alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
 
 
-RISING_STATE = ("last_ts long, last_temp double, deadline long, "
-                "buf_ts array<long>, buf_temp array<double>")
-RISING_OUTPUT = "kind string, sensor_id string, ts_us long, temperature double, change double"
+RISING_STEPS = "kind string, sensor_id string, ts_us long, temperature double, change double, deadline_us long"
 
 
-def rising_timer_step(min_rise: float = 0.1, hold_seconds: float = 1.0):
-    """The per-sensor timer of :func:`rising_alerts` as a stateful streaming step for
-    ``applyInPandasWithState`` (event-time timeout, watermark on ``ts``).
+def rising_timer_step(until_us: int, min_rise: float = 0.1, hold_seconds: float = 1.0):
+    """The per-sensor timer of :func:`rising_alerts` over one slice of time, for a cogrouped
+    ``applyInPandas`` of a sensor's new readings with its state.
 
-    Input rows are (sensor_id, ts_us, temperature).  Rows wait in the sensor's state until the
-    watermark passes them, so they are handled in (ts, temperature) order even when they arrive
-    out of order; a row at or before the last handled one (a repeat, or later than the
-    watermark allowed) is skipped.  Emits a 'change' row for every handled reading and an
-    'alert' row (ts_us = deadline) whenever a timer fires; a timer fires once the watermark
-    reaches its deadline, since no reading that could cancel it can arrive any more.
+    All readings before ``until_us`` are known.  Emits rows of RISING_STEPS: a 'change' for every
+    reading, an 'alert' (ts_us is the deadline) whenever a timer fires, and the 'state' for the next
+    slice: the last reading and the deadline of an armed timer.
     """
     hold_us = int(hold_seconds * 1_000_000)
 
-    def step(key, frames, state):
-        sensor = key[0]
-        last_ts, last_temp, deadline, buf_ts, buf_temp = state.get if state.exists else (None, None, None, [], [])
-        ts = [np.asarray(buf_ts or [], np.int64)]
-        temp = [np.asarray(buf_temp or [], np.float64)]
-        for pdf in frames:
-            ts.append(pdf["ts_us"].to_numpy(np.int64))
-            temp.append(pdf["temperature"].to_numpy(np.float64))
-        ts, temp = np.concatenate(ts), np.concatenate(temp)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = ts < wm_us
-        order = np.lexsort((temp[ready], ts[ready]))
+    def step(key, readings: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        last_ts = last_temp = deadline = None
+        if len(state):
+            last_ts, last_temp, deadline = (None if pd.isna(x) else x for x in state[["ts_us", "temperature", "deadline_us"]].iloc[0])
         out = []
-        for t, v in zip(ts[ready][order], temp[ready][order]):
-            if last_ts is not None and (t, v) <= (last_ts, last_temp):
-                continue
+        for t, v in readings.sort_values(["ts_us", "temperature"])[["ts_us", "temperature"]].itertuples(index=False):
             if deadline is not None and t >= deadline:
-                out.append(("alert", sensor, int(deadline), None, None))
+                out.append(("alert", key[0], deadline, None, None, None))
                 deadline = None
-            change = None if last_temp is None else float(v - last_temp)
+            change = None if last_temp is None else v - last_temp
             if change is not None and change > min_rise and deadline is None:
-                deadline = int(t) + hold_us
+                deadline = t + hold_us
             elif change is not None and change < 0:
                 deadline = None
-            out.append(("change", sensor, int(t), float(v), change))
-            last_ts, last_temp = int(t), float(v)
-        if deadline is not None and deadline <= wm_us:
-            out.append(("alert", sensor, int(deadline), None, None))
+            out.append(("change", key[0], t, v, change, None))
+            last_ts, last_temp = t, v
+        if deadline is not None and deadline <= until_us:
+            out.append(("alert", key[0], deadline, None, None, None))
             deadline = None
-        keep_ts, keep_temp = ts[~ready], temp[~ready]
-        state.update((last_ts, last_temp, deadline, keep_ts.tolist(), keep_temp.tolist()))
-        wake = [int(x) // 1000 for x in keep_ts] + ([deadline // 1000 - 1] if deadline is not None else [])
-        if wake:
-            state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs()))
-        yield pd.DataFrame(out, columns=["kind", "sensor_id", "ts_us", "temperature", "change"])
+        out.append(("state", key[0], last_ts, last_temp, None, deadline))
+        steps = pd.DataFrame(out, columns=[c.split()[0] for c in RISING_STEPS.split(", ")])
+        return steps.astype({"ts_us": "Int64", "deadline_us": "Int64", "temperature": float, "change": float})
 
     return step
 

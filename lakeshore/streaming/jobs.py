@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lakeshore.operators import clickstream, logs, sensors, social
 from lakeshore.operators import orders as orders_ops
@@ -24,7 +23,8 @@ from lakeshore.operators.windows import window_count
 from lakeshore.sources.landing import APPLOG_FOLDER
 from lakeshore.sources.tables import format_utc, parse_text_time
 from lakeshore.streaming.keyed_table import KeyedTable, keep_newest
-from lakeshore.streaming.runner import file_stream, read_batches, run_batches, without_written, write_batch_once
+from lakeshore.streaming.readings import start_in_time_order
+from lakeshore.streaming.runner import file_stream, read_batch, read_batches, run_batches, without_written, write_batch_once
 
 
 LINE_KEY = ["file_path", "line_no"]
@@ -186,30 +186,33 @@ def start_sensor_latest(spark: SparkSession, readings_dir: str, table_root: str,
 
 
 def start_rising_alerts(spark: SparkSession, readings_dir: str, out_root: str, checkpoint: str,
-                        delay: str = "15 minutes", min_rise: float = 0.1, hold_seconds: float = 1.0,
+                        delay_seconds: float = 900.0, min_rise: float = 0.1, hold_seconds: float = 1.0,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Rising-temperature alerts over a stream of readings, with each sensor's timer, last
-    reading and not yet ordered readings kept in the query's state store (so they survive
-    restarts).  Each batch writes its alerts under ``alerts`` and, as a side output, every
-    handled reading with its change under ``changes``.  ``delay`` bounds how far out of order
-    readings may arrive; readings later than that are skipped."""
+    """Rising-temperature alerts over a stream of readings, taken in the order of their time.
+
+    Each batch leaves every sensor's last reading and armed timer for the next one.
+    ``read_rising_steps`` gives the alerts, and every handled reading with its change; readings that
+    come more than ``delay_seconds`` late go to the output ``late``."""
     readings = (file_stream(spark, readings_dir, max_files_per_trigger=max_files_per_trigger)
-                .where(F.col("temperature").isNotNull())
-                .withWatermark("ts", delay)
-                .select("sensor_id", "ts", F.unix_micros("ts").alias("ts_us"), "temperature"))
-    steps = readings.groupBy("sensor_id").applyInPandasWithState(
-        sensors.rising_timer_step(min_rise, hold_seconds), sensors.RISING_OUTPUT, sensors.RISING_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
+                .where(F.col("temperature").isNotNull()).select("sensor_id", "ts", "temperature"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.where(F.col("kind") == "alert").select(
-            "sensor_id", F.timestamp_micros("ts_us").alias("alert_ts"))
-        changes = batch.where(F.col("kind") == "change").select(
-            "sensor_id", F.timestamp_micros("ts_us").alias("ts"), "temperature", "change")
-        write_batch_once(spark, f"{out_root}/alerts", batch_id, lambda path: alerts.write.parquet(path))
-        write_batch_once(spark, f"{out_root}/changes", batch_id, lambda path: changes.write.parquet(path))
+    def handle(rows: DataFrame, batch_id: int, since_us: int | None, until_us: int | None) -> dict[str, DataFrame]:
+        state = read_batch(spark, out_root, batch_id - 1, "steps", sensors.RISING_STEPS).where("kind = 'state'")
+        new = rows.distinct().select("sensor_id", F.unix_micros("ts").alias("ts_us"), "temperature")
+        step = sensors.rising_timer_step(until_us or 0, min_rise, hold_seconds)
+        steps = new.groupBy("sensor_id").cogroup(state.groupBy("sensor_id")).applyInPandas(step, sensors.RISING_STEPS)
+        return {"steps": steps}
+
+    return start_in_time_order(readings, "ts", delay_seconds, out_root, checkpoint, handle)
 
-    return run_batches(steps, handle, checkpoint)
+
+def read_rising_steps(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
+    """What the rising-temperature stream has found: ``kind`` is 'alert' or 'change'."""
+    steps = read_batches(spark, out_root, schema=sensors.RISING_STEPS, output="steps").where(F.col("kind") == kind)
+    time = F.timestamp_micros("ts_us")
+    if kind == "alert":
+        return steps.select("sensor_id", time.alias("alert_ts"))
+    return steps.select("sensor_id", time.alias("ts"), "temperature", "change")
 
 
 SALE_COLUMNS = ["detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "sku_num",
@@ -243,25 +246,26 @@ def read_sale_details(spark: SparkSession, table_root: str) -> DataFrame:
     return totals_table(spark, table_root, ["detail_id"]).read().select(*SALE_COLUMNS)
 
 
-def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpoint: str, delay: str = "1 day",
+OPEN_VIEWS = "window_start timestamp, window_end timestamp, category_id long, item_id long, views long"
+
+
+def start_hot_items(spark: SparkSession, visits_dir: str, out_root: str, checkpoint: str, delay_seconds: float = 86_400.0,
                     size: str = "1 hour", slide: str = "5 minutes", n: int = 3,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Count views per item in sliding windows with a watermark on the action time; each window
-    is emitted once, when the watermark passes its end, and ranked in the batch that emits it
-    (all rows of a closed window arrive together in append mode)."""
+    """The most viewed items of sliding windows: each window is published once, under ``hot_items``, when
+    no click of its time can come any more.  Later clicks go to the output ``late``."""
     visits = file_stream(spark, visits_dir, max_files_per_trigger=max_files_per_trigger)
-    clicks = (clickstream.click_rows(visits.withColumn("event_time", parse_text_time(F.col("action_time")))
-                                     .where(F.col("event_time").isNotNull()))
-              .withWatermark("event_time", delay)
-              .dropDuplicatesWithinWatermark()
-              .select("event_time", F.col("click_category_id").alias("category_id"),
-                      F.col("click_product_id").alias("item_id")))
-    counts = window_count(clicks, "event_time", ["category_id", "item_id"], size, slide, name="views")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(batch, ["window_end"],
-                                 [F.col("views").desc(), F.col("category_id"), F.col("item_id")], n)
-        out = ranked.select("window_end", "category_id", "item_id", "views", F.col("rank").cast("int"))
-        write_batch_once(spark, out_root, batch_id, lambda path: out.write.parquet(path))
-
-    return run_batches(counts, handle, checkpoint, output_mode="append")
+    clicks = clickstream.click_rows(visits.withColumn("event_time", parse_text_time(F.col("action_time")))
+                                    .where(F.col("event_time").isNotNull()))
+    key = ["window_start", "window_end", "category_id", "item_id"]
+
+    def handle(rows: DataFrame, batch_id: int, since_us: int | None, until_us: int | None) -> dict[str, DataFrame]:
+        new = rows.distinct().select("event_time", F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("item_id"))
+        views = window_count(new, "event_time", ["category_id", "item_id"], size, slide, name="views").select(*key, "views")
+        views = views.union(read_batch(spark, out_root, batch_id - 1, "open_views", OPEN_VIEWS)).groupBy(*key).agg(F.sum("views").alias("views"))
+        closed = F.unix_micros("window_end") <= F.lit(until_us)
+        ranked = top_n_per_group(views.where(closed), ["window_end"], [F.col("views").desc(), F.col("category_id"), F.col("item_id")], n)
+        return {"hot_items": ranked.select("window_end", "category_id", "item_id", "views", F.col("rank").cast("int")),
+                "open_views": views.where(~closed)}
+
+    return start_in_time_order(clicks, "event_time", delay_seconds, out_root, checkpoint, handle)

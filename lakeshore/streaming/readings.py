@@ -86,9 +86,9 @@ def read_windows(spark: SparkSession, out_root: str, last_batch: int | None = No
 
 
 def start_in_time_order(rows: DataFrame, time: str, delay_seconds: float, out_root: str, checkpoint: str,
-                        handle: Callable[[DataFrame, int, int], dict[str, DataFrame]]) -> StreamingQuery:
-    """Give the rows of a stream to ``handle(rows, batch_id, since_us)`` in slices of event time, and
-    write the outputs that it returns by name.
+                        handle: Callable[[DataFrame, int, int | None, int | None], dict[str, DataFrame]]) -> StreamingQuery:
+    """Give the rows of a stream to ``handle(rows, batch_id, since_us, until_us)`` in slices of event time,
+    and write the outputs that it returns by name.
 
     Rows wait until the watermark, the greatest time of all batches less the delay, has passed them.
     So a slice is complete, and no later one has an earlier row.  Rows behind the watermark of the
@@ -104,7 +104,7 @@ def start_in_time_order(rows: DataFrame, time: str, delay_seconds: float, out_ro
         rows = batch.where(~late).unionByName(read_batch(spark, out_root, batch_id - 1, "waiting", schema)).persist()
         waits = F.coalesce(at >= until, F.lit(True))
         write_outputs_once(spark, out_root, batch_id, {
-            **handle(rows.where(~waits), batch_id, since), "late": batch.where(late), "waiting": rows.where(waits),
+            **handle(rows.where(~waits), batch_id, since, until), "late": batch.where(late), "waiting": rows.where(waits),
             "progress": _progress(spark, now)})
         rows.unpersist()
 
@@ -133,7 +133,7 @@ def start_sensor_rules(spark: SparkSession, readings_dir: str, controls_dir: str
     both = readings.withColumn("kind", F.lit("reading")).unionByName(controls, allowMissingColumns=True).select(*RULE_COLUMNS)
     last = last_messages(spark, out_root)
 
-    def handle(rows: DataFrame, batch_id: int, since_us: int | None) -> dict[str, DataFrame]:
+    def handle(rows: DataFrame, batch_id: int, since_us: int | None, until_us: int | None) -> dict[str, DataFrame]:
         past, rows = last.read(before=batch_id), rows.distinct()
         known = rows if past is None else rows.unionByName(past.select(*RULE_COLUMNS))
         readings, thresholds, switches = (known.where(F.col("kind") == kind) for kind in ("reading", "threshold", "switch"))

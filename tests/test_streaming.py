@@ -138,7 +138,7 @@ def test_hot_items_stream_emits_closed_windows(spark):
     flush["click_product_id"] = 1
     _land(landing, pieces + [pa.Table.from_pandas(flush, schema=pieces[0].schema, preserve_index=False)])
     _run(jobs.start_hot_items(spark, landing, out, ckpt, max_files_per_trigger=1))
-    got = read_batches(spark, out).where(F.col("window_end") < F.lit("2029-01-01").cast("timestamp"))
+    got = read_batches(spark, out, output="hot_items").where(F.col("window_end") < F.lit("2029-01-01").cast("timestamp"))
     want = clickstream.hot_items(spark, tables(SF)).toPandas()
     assert_same_rows(got.select("window_end", "category_id", "item_id", "views", "rank"), want)
 
@@ -157,9 +157,9 @@ def test_rising_alerts_stream_survives_restart_and_matches_batch(spark):
     _land(landing, pieces[2:] + [flush_table], start=2)
     _run(jobs.start_rising_alerts(spark, landing, out, ckpt, max_files_per_trigger=1))
     readings = spark.read.parquet(os.path.join(tables(SF), "sensor_readings.parquet"))
-    got = read_batches(spark, f"{out}/alerts").where(F.col("sensor_id") != "flush")
+    got = jobs.read_rising_steps(spark, out, "alert").where(F.col("sensor_id") != "flush")
     assert_same_rows(got, rising_alerts(readings).toPandas())
-    changes = read_batches(spark, f"{out}/changes").where(F.col("sensor_id") != "flush")
+    changes = jobs.read_rising_steps(spark, out, "change").where(F.col("sensor_id") != "flush")
     want = reading_changes(readings.where(F.col("temperature").isNotNull()).distinct())
     assert_same_rows(changes, want.toPandas())
 
