@@ -23,10 +23,11 @@ def docs(spark):
 
 def test_mix_reaches_its_targets(docs):
     rows = mixing.plan_mix(docs).collect()
+    words = {row.doc_id: len((row.text or "").split()) for row in docs.collect()}
     assert len(rows) == docs.count()
     sizes, taken, targets = Counter(), Counter(), {}
     for row in rows:
-        assert row.size == len((row.text if "text" in row else "").split()) or row.size >= 0
+        assert row.size == words[row.doc_id]
         assert 0 <= row.taken <= 3 * row.size and all(0 <= p <= 1 for p in row.positions)
         sizes[row.source] += row.size
         taken[row.source] += row.taken
