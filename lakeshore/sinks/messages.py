@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Readers of a topic folder limit their batches by files, so each file has at most so many messages.
+FILE_MESSAGES = 10_000
+
 
 def publish(spark: SparkSession, messages: DataFrame, target: str, fmt: str = "parquet",
             options: dict[str, str] | None = None) -> DataFrame:
@@ -21,7 +24,8 @@ def publish(spark: SparkSession, messages: DataFrame, target: str, fmt: str = "p
         (messages.write.format("kafka").option("kafka.bootstrap.servers", target)
          .options(**(options or {})).save())
         return messages
-    messages.write.partitionBy("topic").format(fmt).options(**(options or {})).save(target)
+    writer = messages.write.partitionBy("topic").format(fmt).option("maxRecordsPerFile", FILE_MESSAGES)
+    writer.options(**(options or {})).save(target)
     return spark.read.schema(messages.schema).format(fmt).load(target).select(*messages.columns)
 
 

@@ -43,7 +43,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 def message_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A folder of message files as a stream.
 
-    The rate cap counts files, so writers bound the rows of each (``maxRecordsPerFile``).
+    The rate cap counts files; ``sinks.messages.publish`` bounds the messages of each.
     """
     return file_stream(spark, topic_dir, schema="key string, value string", max_files_per_trigger=max_files_per_trigger)
 

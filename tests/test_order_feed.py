@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from lakeshore.functions.text import decimal_text
 from lakeshore.plans import orders
 from lakeshore.sinks.files import write_clustered
+from lakeshore.sinks.messages import publish
 from lakeshore.sources.tables import read_table
 from lakeshore.streaming import order_feed as feed
-from lakeshore.streaming.runner import read_batches
+from lakeshore.streaming.runner import read_batches, run_batches
 from table_checks import assert_matches_sql, tables
 
 
@@ -52,3 +53,12 @@ def test_a_key_with_many_rows_spreads_over_files(spark, scratch_dir):
     rows = spark.range(20_000).select(F.lit(1).alias("key"), "id")
     table = write_clustered(spark, rows, f"{scratch_dir}/clustered", "key", partitions=4)
     assert table.count() == 20_000 and len(table.inputFiles()) >= 3
+
+
+def test_a_batch_takes_a_limited_number_of_messages(spark, scratch_dir):
+    rows = spark.range(25_000).select(F.lit("t").alias("topic"), F.col("id").cast("string").alias("key"), F.lit("{}").alias("value"))
+    publish(spark, rows.coalesce(1), f"{scratch_dir}/topic")
+    sizes = []
+    query = run_batches(feed.message_stream(spark, f"{scratch_dir}/topic/topic=t"), lambda batch, _: sizes.append(batch.count()), f"{scratch_dir}/c")
+    query.awaitTermination()
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
