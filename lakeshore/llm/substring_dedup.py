@@ -1,11 +1,14 @@
-"""Substring deduplication by content-defined anchors.
-
-A passage is repeated where its windows of ``shortest`` bytes occur elsewhere.  The anchor of a
-window is the place in it whose next bytes have the smallest hash, so it follows the content:
-equal windows have it at the same place.  Neighbouring windows with the same anchor form a run.
-Runs that are equal as a whole are settled at once; where different runs surround equal anchors,
-as at the ends of a passage, their windows are compared one by one.  So every repeat is found to
-the byte.  The first copy stays, and later ones go.
+"""Substring deduplication by content-defined chunks.
+
+A gear hash rolls over the bytes of a text.  Each window of ``shortest`` bytes is cut where this
+hash is smallest in it, and neighbouring windows with the same cut form a chunk.  So cuts follow
+the content: text put in before a chunk moves it but doesn't change it, and equal windows have
+their cut at the same place.  Chunks vary in length and overlap by less than a window, so each
+window is whole in one chunk.
+
+Chunks are deduplicated by digest.  Where different chunks have equal bytes at their cuts, as at
+the ends of a passage, their windows are compared one by one.  So every repeat is found to the
+byte.  The first copy stays, and later ones go.
 """
 
 from __future__ import annotations
@@ -15,43 +18,96 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.arrays import RollingHash, mix, text_buffer
+from lakeshore.llm.arrays import RollingHash, mix, text_buffer, text_slices
 from lakeshore.llm.spans import cut_text, merged
 from lakeshore.llm.storage import join_stored, stored
-from lakeshore.llm.suffix_dedup import ANCHORS, find_anchors
 
-SEED = 32  # bytes hashed at an anchor: long enough to be rare, short enough for anchors to be few
-# Runs around equal anchors that a single task compares; more are compared by shuffled rows.
+GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
+GEAR_BYTES = 32  # a byte leaves a 32-bit gear hash after 32 shifts
+PIECE = 1 << 18  # bytes of text worked on at once
+SLICE_RUNS = 2000  # chunks whose windows are hashed or compared at once
+# Chunks with equal cuts that a single task compares; more are compared by shuffled rows.
 GROUP_RUNS = 10_000
+CHUNKS = "key long, context long, node long, doc_id long, at long, since int, windows int"
 HASHED = "key long, context long, doc_id long, node long, at long, since int, copies long, runs long, hashes array<long>"
 PARTS = "key long, context long, first_id long, first_node long, first_at long, since int, until int"
 
 
+def gear_hashes(data: np.ndarray, width: int = GEAR_BYTES) -> np.ndarray:
+    """The gear hash of the ``width`` bytes (a power of two) from each place."""
+    sums, size = GEAR[data], 1
+    while size < width:
+        sums, size = sums[size:] + (sums[:-size] << np.uint32(size)), 2 * size
+    return sums
+
+
+def cut_chunks(data: np.ndarray, offsets: np.ndarray, length: int, hasher: RollingHash) -> tuple[np.ndarray, ...]:
+    """The chunks of the texts between ``offsets``: hash of the bytes at the cut, digest, place of
+    the cut, first window and number of windows."""
+    width = min(GEAR_BYTES, 1 << (length.bit_length() - 1))
+    least = gear_hashes(data, width).astype(np.uint64) << np.uint64(32)
+    least |= np.arange(len(least), dtype=np.uint64)  # the leftmost of equal hashes makes the cut
+    places, size = length - width + 1, 1
+    while 2 * size <= places:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    if places > size:
+        least = np.minimum(least[:size - places], least[places - size:])
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    starts = np.flatnonzero(np.arange(len(least)) + length <= ends[:len(least)])  # no window crosses texts
+    cuts = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.append(True, cuts[1:] != cuts[:-1])[:len(cuts)])
+    count, first, at = np.diff(np.append(new, len(cuts))), starts[new], cuts[new]
+    sums = hasher.prefix(data)
+    shape = ((at - first) * (length + 1) + count).astype(np.uint64)
+    return hasher.of(sums, at, at + width), mix(hasher.of(sums, first, first + count - 1 + length) + shape), at, first, count
+
+
+def find_chunks(length: int):
+    """The chunks of all texts; long texts are cut piece by piece."""
+    def task(frames):
+        hasher = RollingHash()
+        for frame in frames:
+            for row, data, offsets in text_slices(frame["text"], PIECE):
+                # Pieces overlap by less than a window, so each window is in one piece.
+                for start in range(0, len(data) - length + 1, PIECE):
+                    piece = data[start:start + PIECE + length - 1]
+                    keys, digests, at, first, count = cut_chunks(piece, np.clip(offsets - start, 0, len(piece)), length, hasher)
+                    own = np.searchsorted(offsets, at + start, side="right") - 1
+                    nodes, ids = (frame[c].take(pa.array(own + row)) for c in ("node", "doc_id"))
+                    yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64)), nodes, ids,
+                                           pa.array(at + start - offsets[own]), pa.array((first - at).astype(np.int32)),
+                                           pa.array(count.astype(np.int32))], [c.split()[0] for c in CHUNKS.split(", ")])
+    return task
+
+
 def _hashed_runs(length: int):
-    """The wanted runs of each text with the hashes of their windows, which count their place from the anchor."""
+    """The wanted chunks of each text with the hashes of their windows, which count their place from the cut."""
     def task(frames):
         hasher = RollingHash()
         for frame in frames:
             data, offsets = text_buffer(frame["text"])
-            for row in range(frame.num_rows):
-                sums, wanted = hasher.prefix(data[offsets[row]:offsets[row + 1]]), frame["wanted"].slice(row, 1).flatten()
-                for start in range(0, len(wanted), 5000):
-                    part = wanted.slice(start, 5000)
-                    counts, at, since = (part.field(c).to_numpy().astype(np.int64) for c in ("windows", "at", "since"))
-                    ends, own = np.append(0, np.cumsum(counts)), np.repeat(np.arange(len(part)), counts)
-                    since = since[own] + np.arange(len(own)) - ends[own]
-                    begin = at[own] + since
-                    hashes = hasher.of(sums, begin, begin + length) + mix(since.view(np.uint64))
-                    whole = pa.array(np.full(len(part), row))
-                    yield pa.record_batch([part.field("key"), part.field("context"), frame["doc_id"].take(whole), frame["node"].take(whole),
-                                           *[part.field(c) for c in ("at", "since", "copies", "runs")],
-                                           pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))],
-                                          [c.split()[0] for c in HASHED.split(", ")])
+            rows = np.repeat(np.arange(frame.num_rows), frame["wanted"].value_lengths().to_numpy())
+            wanted = frame["wanted"].flatten()
+            for start in range(0, len(wanted), SLICE_RUNS):
+                part, row = wanted.slice(start, SLICE_RUNS), rows[start:start + SLICE_RUNS]
+                counts, at, since = (part.field(c).to_numpy().astype(np.int64) for c in ("windows", "at", "since"))
+                sizes, ends = counts + length - 1, np.append(0, np.cumsum(counts))
+                begins = np.cumsum(sizes) - sizes
+                bytes_at = np.arange(sizes.sum()) + np.repeat(offsets[row] + at + since - begins, sizes)
+                own = np.repeat(np.arange(len(part)), counts)
+                step = np.arange(len(own)) - ends[own]
+                begin = begins[own] + step
+                hashes = hasher.of(hasher.prefix(data[bytes_at]), begin, begin + length) + mix((since[own] + step).view(np.uint64))
+                whole = pa.array(row)
+                yield pa.record_batch([part.field("key"), part.field("context"), frame["doc_id"].take(whole), frame["node"].take(whole),
+                                       *[part.field(c) for c in ("at", "since", "copies", "runs")],
+                                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))],
+                                      [c.split()[0] for c in HASHED.split(", ")])
     return task
 
 
 def _compared(length: int):
-    """The repeated spans of runs and their first copies; the input is sorted by key."""
+    """The repeated spans of chunks and their first copies; the input is sorted by key."""
     def parts(runs: pa.RecordBatch) -> pa.RecordBatch:
         ids, nodes, at, copies, since = (runs[c].to_numpy() for c in ("doc_id", "node", "at", "copies", "since"))
         rank = np.empty(len(ids), np.int64)
@@ -77,8 +133,8 @@ def _compared(length: int):
     def task(frames):
         rest = []
         for frame in frames:
-            batch = pa.Table.from_batches([*rest, frame]).combine_chunks().to_batches()[0] if frame.num_rows else None
-            if batch:
+            for at in range(0, frame.num_rows, SLICE_RUNS):
+                batch = pa.Table.from_batches([*rest, frame.slice(at, SLICE_RUNS)]).combine_chunks().to_batches()[0]
                 keys = batch["key"].to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next rows
                 if whole:
@@ -91,7 +147,8 @@ def _compared(length: int):
 
 def _summary(found: pa.Array) -> pa.Array:
     out = []
-    for spans in found.to_pylist():
+    for scalar in found:
+        spans = scalar.as_py()
         later = [s for s in spans if s["later"]]
         every, gone = (merged(np.array([(s["since"], s["until"]) for s in some])).tolist() if some else [] for some in (spans, later))
         out.append({"n_repeated": sum(b - a for a, b in every), "removed": [{"since": a, "until": b} for a, b in gone],
@@ -111,10 +168,9 @@ def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
     an id and its text share their result.
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("node"), "text")
-    anchors = texts.mapInArrow(find_anchors(shortest, 1, SEED), ANCHORS)
-    again = anchors.groupBy("key").count().where("count > 1").select("key")
-    matched = stored(anchors.select("key", "context", "doc_id", "node", "at", (F.col("first") - F.col("at")).cast("int").alias("since"), "windows")
-                     .join(again, "key"), "matched-anchors")
+    chunks = texts.mapInArrow(find_chunks(shortest), CHUNKS)
+    again = chunks.groupBy("key").count().where("count > 1").select("key")
+    matched = stored(chunks.join(again, "key"), "matched-chunks")
     runs = stored(matched.groupBy("key", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "node", "at")).alias("first"),
         F.first("since").alias("since"), F.first("windows").alias("windows")), "runs")
@@ -130,7 +186,7 @@ def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
                      "since", "until"))
     windows = hashed.where(F.col("runs") > GROUP_RUNS).select("*", F.posexplode("hashes").alias("step", "hash"))
     firsts = windows.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "node", "at")).alias("first")).where("total > 1")
-    # All windows of a run hold its anchor, so those with the same first copy cover one span.
+    # All windows of a chunk hold its cut, so those with the same first copy cover one span.
     since = F.col("since") + F.col("step")
     single = windows.select("hash", "key", "context", since.alias("since")).join(firsts, "hash").groupBy("key", "context", "first").agg(
         F.min("since").alias("since"), (F.max("since") + shortest).alias("until"))
