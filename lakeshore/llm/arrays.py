@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+HASHED_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -111,6 +112,22 @@ class RollingHash:
     def of(self, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((prefix[ends] - prefix[starts]) * self.inverse[starts])
 
+    def of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same hashes for sorted slices that don't overlap, in memory that doesn't grow with ``data``."""
+        out = np.zeros(len(starts), np.uint64)
+        for since in range(0, len(data), HASHED_BYTES):
+            piece = data[since:since + HASHED_BYTES]
+            first, last = np.searchsorted(ends, since, side="right"), np.searchsorted(starts, since + len(piece))
+            if first == last:
+                continue
+            prefix = self.prefix(piece)
+            begin, end = np.maximum(starts[first:last] - since, 0), np.minimum(ends[first:last] - since, len(piece))
+            part = (prefix[end] - prefix[begin]) * self.inverse[begin]
+            if starts[first] < since:  # goes on from the piece before
+                part[:1] *= np.uint64(pow(self.BASE, since - int(starts[first]), 2**64))
+            out[first:last] += part
+        return mix(out)
+
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between neighbouring ``bounds``, as integers."""

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import RollingHash, lower_ascii, mix, text_slices, word_bounds
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.storage import join_stored, stored
+from lakeshore.llm.storage import join_stored, own_names, stored
 
 SHINGLE_WORDS = 5
 # Two texts at similarity 0.85 share none of the 22 bands with a chance of 3 in a million.
 BANDS, BAND_ROWS = 22, 5
 BLOCK = 512
+# Elements whose permutations are held at once.
+SIGNED_ELEMENTS = 100_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: RollingHash,
@@ -34,7 +36,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: RollingHash,
     """
     data = lower_ascii(data)
     starts, ends, first = word_bounds(data, offsets)
-    words = np.concatenate((hasher.of(hasher.prefix(data), starts, ends), np.zeros(width, np.uint64)))
+    words = np.concatenate((hasher.of_words(data, starts, ends), np.zeros(width, np.uint64)))
     close = np.repeat(first[1:], np.diff(first))
     at = np.arange(len(starts))
     rolled = np.zeros(len(starts), np.uint64)
@@ -55,6 +57,14 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     out = np.full((len(sets), size), np.uint64(2**64 - 1))
+    for start in range(0, len(elements), SIGNED_ELEMENTS):
+        _offer_values(out, elements[start:start + SIGNED_ELEMENTS], owner[start:start + SIGNED_ELEMENTS])
+    return out
+
+
+def _offer_values(out: np.ndarray, elements: np.ndarray, owner: np.ndarray) -> None:
+    """Lower the slots of ``out`` to the values that ``elements`` offer to the rows of their owners."""
+    size = out.shape[1]
     order = np.tile(np.arange(size, dtype=np.uint8 if size <= 256 else np.uint16), (len(elements), 1))
     for j in range(size):
         if not len(elements):
@@ -70,7 +80,6 @@ def super_minhash(sets: list[np.ndarray], size: int) -> np.ndarray:
         if done.any():
             stay = ~done[owner]
             elements, owner, order = elements[stay], owner[stay], order[stay]
-    return out
 
 
 def signature_bands(signatures: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
@@ -202,6 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+@own_names
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, all columns kept.
 

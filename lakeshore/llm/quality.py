@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.arrays import RollingHash, mix, owners, row_sums, text_slices, word_bounds
 from lakeshore.llm.boosting import BoostedTrees, fit_trees, no_trees
 from lakeshore.llm.samples import labelled_sample
+from lakeshore.llm.storage import own_names
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EXTRA = ["n_upper", "n_digits", "n_marks", "n_lines", "n_distinct_words"]
@@ -117,10 +118,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Boo
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``quality``: the counts, base_failed, score and kept of each text."""
+    """``docs`` with ``quality``: the counts, base_failed, score and kept of each text.
+
+    A column of that name is replaced.
+    """
     return docs.withColumn("quality", judge(train_quality(docs, labels))("text"))
 
 
+@own_names
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the fixed limits and the trees keep, with their columns."""
     judged = judge(train_quality(docs, labels))

@@ -7,6 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.storage import own_names
+
 # The ring is cut into 2**RING_BITS equal arcs.  Whatever the number of documents, only the
 # number of rows in each arc reaches the driver.
 RING_BITS = 14
@@ -44,6 +46,7 @@ def fill_ring(counts: dict[int, int], shards: int) -> list[tuple[int, int, int,
     return dealt
 
 
+@own_names
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row of ``docs`` (doc_id, text and others).
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,19 @@ def join_stored(texts: DataFrame, found: DataFrame, on: str | list[str] | Column
     one is left to a shuffled join.
     """
     return texts.join(F.broadcast(found) if found.count() <= SMALL_ROWS else found, on, how)
+
+
+def own_names(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep the caller's columns apart from the working columns of ``step``, which start with an underscore.
+
+    Columns of the documents that start with one have a number for a name while ``step`` runs.
+    """
+    @wraps(step)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        numbered = {name: f"_{at}" for at, name in enumerate(docs.columns) if name.startswith("_")}
+        if not numbered:
+            return step(docs, *args, **kwargs)
+        found = step(docs.toDF(*[numbered.get(name, name) for name in docs.columns]), *args, **kwargs)
+        names = {number: name for name, number in numbered.items()}
+        return found.toDF(*[names.get(name, name) for name in found.columns])
+    return run

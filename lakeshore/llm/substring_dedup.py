@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import RollingHash, mix, text_buffer, text_slices
 from lakeshore.llm.spans import cut_text, merged
-from lakeshore.llm.storage import join_stored, stored
+from lakeshore.llm.storage import join_stored, own_names, stored
 
 GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 GEAR_BYTES = 32  # a byte leaves a 32-bit gear hash after 32 shifts
@@ -190,10 +190,10 @@ def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
     since = F.col("since") + F.col("step")
     single = windows.select("hash", "key", "context", since.alias("since")).join(firsts, "hash").groupBy("key", "context", "first").agg(
         F.min("since").alias("since"), (F.max("since") + shortest).alias("until"))
-    parts = usual.unionByName(single)
+    parts = stored(whole.unionByName(usual.unionByName(single)), "repeated-parts")
     place, first = F.struct("doc_id", "node", "at"), F.col("first")
     overlaps = (F.col("doc_id") == first["doc_id"]) & (F.col("node") == first["node"]) & (F.col("at") - first["at"] < shortest)
-    spans = matched.select("key", "context", "doc_id", "node", "at").join(whole.unionByName(parts), ["key", "context"]).select(
+    spans = matched.select("key", "context", "doc_id", "node", "at").join(parts, ["key", "context"]).select(
         "doc_id", "node", F.struct((F.col("at") + F.col("since")).alias("since"), (F.col("at") + F.col("until")).alias("until"),
                                    ((place != first) & ~overlaps).alias("later"), first["doc_id"].alias("first_id")).alias("span"))
     kind = "struct<n_repeated long, removed array<struct<since long, until long>>, first_doc_ids array<long>>"
@@ -207,6 +207,7 @@ def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
                     F.coalesce("_found.first_doc_ids", F.array().cast("array<bigint>")).alias("first_doc_ids")))
 
 
+@own_names
 def drop_repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:
     """``docs`` without the later copies of repeated passages; characters split by a cut go whole."""
     found = repeated_chunks(docs, shortest).where("size(removed) > 0").dropDuplicates(["doc_id", "node"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.arrays import RollingHash, mix, text_buffer
 from lakeshore.llm.spans import cut_spans, cut_text
-from lakeshore.llm.storage import join_stored, stored
+from lakeshore.llm.storage import join_stored, own_names, stored
 
 PREFIX = 100
 PIECE = 1 << 20
@@ -226,6 +226,7 @@ def _with_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
     return found.withColumn("_cut_text", F.when(F.col("_spans").isNotNull(), F.col("text")))
 
 
+@own_names
 def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
     """``docs`` with ``cut``: the bytes left of each text and the number of removed runs.
 
@@ -237,6 +238,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFra
     return _with_spans(docs, length, batches).withColumn("cut", cut).drop("_spans", "_cut_text")
 
 
+@own_names
 def drop_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
     """``docs`` with the repeated strings cut out of ``text``.
 
