@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeshore.llm import arrays, minhash, mixing, sharding, substring_dedup, suffix_dedup
+from lakeshore.llm import arrays, minhash, mixing, sharding, storage, substring_dedup, suffix_dedup
 from lakeshore.llm.arrays import RollingHash, word_bounds
 
 SCHEMA = "doc_id long, text string, node string, key string"
@@ -194,3 +194,11 @@ def test_columns_named_like_working_columns_stay(spark, step):
     left = step(docs)
     assert left.columns[:len(docs.columns)] == docs.columns
     assert {tuple(row)[:len(docs.columns)] for row in left.collect()} == set(rows)
+
+
+def test_few_rows_with_long_arrays_are_not_small(spark, monkeypatch):
+    """A table is sent to every task by the bytes it has, not by its number of rows."""
+    monkeypatch.setattr(storage, "SMALL_BYTES", 100_000)
+    found = spark.range(10).selectExpr("id", "array_repeat(struct(id AS since, id AS until), 1000) AS spans", "CAST(NULL AS array<int>) AS none")
+    assert not storage.is_small(found)
+    assert storage.is_small(found.drop("spans")) and storage.is_small(found.limit(0))
