@@ -48,6 +48,17 @@ def test_mix_reaches_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_start_level_and_grow_to_their_weights(spark):
+    """Up to any moment a source has used the integral of its schedule."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'word' AS text", "CAST(id % 3 AS string) AS source")
+    rows = mixing.plan_mix(docs).collect()
+    for weight, source in enumerate("012", 1):
+        positions = [p for row in rows if row.source == source for p in row.positions]
+        assert len(positions) == 500 * weight
+        for moment in (0.1, 0.5, 0.9):
+            assert abs(sum(p < moment for p in positions) - 500 * (moment + (weight - 1) * moment ** 2)) <= 1
+
+
 def test_shards_are_equal_and_steady(docs):
     rows = sharding.assign_shards(docs, 7).collect()
     slots = defaultdict(list)
