@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import strip_ws, word_tokens
 from lakeshore.operators.common import top_n_per_group
 
+# Rows (pair of persons, common friend) that a task handles at once.
+PAIR_ROWS = 1_000_000
+
 
 def posts(actions: DataFrame) -> DataFrame:
     """Post actions with ``post_id`` (the action id)."""
@@ -57,26 +65,80 @@ def friend_edges(lines: DataFrame, line: str = "line") -> DataFrame:
             .where((F.col("person") != "") & (F.col("friend") != "")).distinct())
 
 
+def _slice_pairs(lists: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The pairs of persons with common friends between two slices, or within one."""
+    lists = lists.take(pc.sort_indices(lists["person"])).combine_chunks()
+    names, slices = lists["person"].combine_chunks(), lists["slice"].to_numpy()
+    friends = lists["friends"].combine_chunks()
+    listed = friends.flatten().dictionary_encode()
+    order = pc.sort_indices(listed.dictionary).to_numpy()
+    friend = np.argsort(order)[listed.indices.to_numpy()]
+    person = np.repeat(np.arange(len(names)), friends.value_lengths().to_numpy())
+    by_person = np.lexsort((friend, person))
+    friend, person = friend[by_person], person[by_person]
+    within = slices.min() == slices.max()
+    second = slices[person] == slices.max()
+    # The second slice's persons by friend; those of the first look them up.
+    by_friend = np.flatnonzero(second)[np.argsort(friend[second], kind="stable")]
+    listers, count = person[by_friend], np.bincount(friend[second], minlength=len(order))
+    begin = np.cumsum(count) - count
+    if not within:
+        friend, person = friend[~second], person[~second]
+    reach = np.cumsum(np.bincount(person, weights=count[friend], minlength=len(names))) // PAIR_ROWS
+    cuts = np.searchsorted(person, [0, *np.flatnonzero(np.diff(reach)) + 1, len(names)])
+    for since, until in zip(cuts, cuts[1:]):
+        own, times = friend[since:until], count[friend[since:until]]
+        common, one = np.repeat(own, times), np.repeat(person[since:until], times)
+        other = listers[np.repeat(begin[own] - np.cumsum(times) + times, times) + np.arange(len(one))]
+        if within:
+            later = other > one
+            common, one, other = common[later], one[later], other[later]
+        if not len(one):
+            continue
+        pair = one * len(names) + other
+        sort = np.argsort(pair, kind="stable")
+        common, pair = common[sort], pair[sort]
+        first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+        one, other = one[sort][first], other[sort][first]
+        offsets = np.append(first, len(pair)).astype(np.int32)
+        yield pa.record_batch(
+            [names.take(pa.array(np.minimum(one, other))), names.take(pa.array(np.maximum(one, other))),
+             pa.ListArray.from_arrays(pa.array(offsets), listed.dictionary.take(pa.array(order[common]))),
+             pa.array(np.diff(offsets))], ["person_a", "person_b", "common", "common_count"])
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the friend lists of each meeting; the input is sorted by meeting."""
+    held, current = [], None
+    for batch in batches:
+        meetings = batch["meeting"].to_numpy()
+        starts = np.flatnonzero(np.append(True, meetings[1:] != meetings[:-1])[:len(meetings)])
+        for since, until in zip(starts, np.append(starts[1:], len(meetings))):
+            if held and meetings[since] != current:
+                yield from _slice_pairs(pa.Table.from_batches(held))
+                held = []
+            current = meetings[since]
+            held.append(batch.slice(since, until - since))
+    if held:
+        yield from _slice_pairs(pa.Table.from_batches(held))
+
+
 def common_friends(edges: DataFrame, salt_threshold: int = 1000, max_salts: int = 32) -> DataFrame:
     """For every pair of persons (a < b) listing a common friend, the sorted common friends.
 
-    The pairs are found through a self-join on the friend.  A friend listed by many persons
-    yields many pairs in one join key, so hot friends are salted: the person lists of a friend
-    with d listers are cut into s = ceil(d / salt_threshold) slices (at most ``max_salts``), and
-    slice pairs meet in separate tasks, spreading the quadratic work of a hot friend.
+    A friend listed by many persons makes pairs by the square of their number, so pairs are never
+    shuffled or held: persons are dealt into slices of about ``salt_threshold`` (at most
+    ``max_salts`` slices), and any two slices meet in a task that returns their pairs as it finds
+    them.  Only the friend lists are shuffled, once for each slice.
     """
-    degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("d") / salt_threshold))).cast("int")
-    e = edges.join(degree.select("friend", salts.alias("s")), "friend")
-    slice_of = (F.abs(F.xxhash64("person")) % F.col("s")).cast("int")
-    left = e.select("friend", F.col("person").alias("a"), slice_of.alias("sa"),
-                    F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("sb"))
-    right = e.select("friend", F.col("person").alias("b"), slice_of.alias("sb"),
-                     F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("sa"))
-    pairs = (left.join(right, ["friend", "sa", "sb"]).where(F.col("a") < F.col("b"))
-             .groupBy("a", "b").agg(F.array_sort(F.collect_list("friend")).alias("common")))
-    return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "common",
-                        F.size("common").alias("common_count"))
+    lists = edges.dropna(subset=["person", "friend"]).groupBy("person").agg(F.collect_set("friend").alias("friends"))
+    slices = min(max_salts, 1 + lists.count() // salt_threshold)
+    own = F.pmod(F.xxhash64("person"), F.lit(slices)).cast("int")
+    dealt = lists.withColumn("slice", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    meeting = F.least("slice", "other") * slices + F.greatest("slice", "other")
+    return (dealt.select(meeting.alias("meeting"), "slice", "person", "friends")
+            .repartition(slices * (slices + 1) // 2, "meeting").sortWithinPartitions("meeting")
+            .mapInArrow(_meet, "person_a string, person_b string, common array<string>, common_count int"))
 
 
 def word_count(texts: DataFrame, col: str, drop_numeric: bool = False) -> DataFrame:

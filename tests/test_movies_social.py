@@ -125,3 +125,19 @@ def test_common_friends_salting_matches_plain_join(spark):
     plain = rows(common_friends(edges, salt_threshold=10_000))
     salted = rows(common_friends(edges, salt_threshold=3, max_salts=7))
     assert plain == salted and len(plain) == 40 * 39 // 2
+
+
+def test_common_friends_are_found_without_shuffling_pairs(spark, monkeypatch, capsys):
+    """Pairs leave the task that finds them at once, some rows at a time, and equal brute force."""
+    from lakeshore.operators import social as ops
+    monkeypatch.setattr(ops, "PAIR_ROWS", 50, raising=False)
+    names = [f"p{i}" for i in range(40)] + ["é", "￮", "😀"]
+    lists = {a: {f for k, f in enumerate(names) if (k * 7 + i * i) % 5 == 0 or k == 3} for i, a in enumerate(names)}
+    edges = spark.createDataFrame([(a, f) for a, own in lists.items() for f in own], "person string, friend string")
+    found = ops.common_friends(edges, salt_threshold=10)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+    want = {(a, b, tuple(sorted(lists[a] & lists[b]))) for a in names for b in names if a < b and lists[a] & lists[b]}
+    got = [(r.person_a, r.person_b, tuple(r.common)) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
