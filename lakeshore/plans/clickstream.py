@@ -19,6 +19,9 @@ from lakeshore.session import work_path
 from lakeshore.sinks.files import replace_version, write_partitioned, write_report
 from lakeshore.sources.tables import read_table, visit_actions
 
+# Rows of the visit log whose sliding windows one task counts.
+VISITS_PER_TASK = 50_000
+
 
 def area_hot_products(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Top three product names per area by clicks, with the leading cities' shares; the result
@@ -223,11 +226,19 @@ FROM w GROUP BY ALL
 
 def hot_items(spark: SparkSession, tables_dir: str, size: str = "1 hour", slide: str = "5 minutes",
               n: int = 3) -> DataFrame:
-    """The three most viewed items in each sliding one-hour window (every five minutes)."""
+    """The three most viewed items in each sliding one-hour window (every five minutes).
+
+    A click counts in twelve windows, so the rows to count are far more than those read.  They are
+    spread over tasks by the size of the visit log, which bounds what one task holds.
+    """
     clicks = ops.click_rows(visit_actions(spark, tables_dir)).select(
         "event_time", F.col("click_category_id").alias("category_id"),
         F.col("click_product_id").alias("item_id"))
-    views = window_count(clicks, "event_time", ["category_id", "item_id"], size, slide, name="views")
+    tasks = 1 + read_table(spark, tables_dir, "visit_actions").count() // VISITS_PER_TASK
+    keys = ["window_end", "category_id", "item_id"]
+    seen = clicks.select(F.window("event_time", size, slide).alias("w"), "category_id", "item_id")
+    views = (seen.select(F.col("w.end").alias("window_end"), "category_id", "item_id").repartition(tasks, *keys)
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("views")))
     ranked = top_n_per_group(views, ["window_end"],
                              [F.col("views").desc(), F.col("category_id"), F.col("item_id")], n)
     return ranked.select("window_end", "category_id", "item_id", "views", F.col("rank").cast("int"))

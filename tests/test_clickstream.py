@@ -74,3 +74,13 @@ def test_page_dwell_time_for_one_long_session_across_buckets(spark):
     want = (pdf.dropna(subset=["dwell_ms"]).groupby("page_id")["dwell_ms"].agg(["mean", "count"])
             .reset_index().rename(columns={"mean": "avg_dwell_ms", "count": "visits"}))
     assert_same_rows(got, want[["page_id", "avg_dwell_ms", "visits"]])
+
+
+def test_hot_items_spread_their_windows_over_tasks(spark, monkeypatch, capsys):
+    """The number of tasks that count windows follows the size of the visit log."""
+    monkeypatch.setattr(jobs, "VISITS_PER_TASK", 1_000, raising=False)
+    found = jobs.hot_items(spark, tables("sf0.01"))
+    found.explain()
+    tasks = 1 + spark.read.parquet(f"{tables('sf0.01')}/visit_actions.parquet").count() // 1_000
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_matches_sql(found, tables("sf0.01"), jobs.HOT_ITEMS_SQL)
