@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once; n_chars follows."""
-    cut = suffix_dedup.drop_repeats(docs)
+    """Documents without the 400-byte strings and 50-word passages that occur more than once; n_chars follows."""
+    cut = suffix_dedup.drop_repeats(docs, words=50)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from lakeshore.llm import arrays, minhash, mixing, sharding, storage, substring_dedup, suffix_dedup
 from lakeshore.llm.arrays import RollingHash, word_bounds
 
@@ -98,6 +99,44 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, group):
     assert suffix_dedup.drop_repeats(docs, length).columns == docs.columns
 
 
+def test_repeated_passages_match_brute_force(docs):
+    """Passages count by their words; strings of 5,000 bytes, which no text has, leave them to do all the work."""
+    words = 20
+    rows = docs.select("doc_id", "text").collect()
+    split = [re.findall(r"[^\x20\x09-\x0D]+", row.text or "") for row in rows]
+    places: dict[tuple[str, ...], list] = {}
+    for number, text in enumerate(split):
+        for start in range(len(text) - words + 1):
+            places.setdefault(tuple(text[start:start + words]), []).append((number, start))
+    gone = [set() for _ in rows]
+    for starts in places.values():
+        for number, start in starts if len(starts) > 1 else ():
+            gone[number].update(range(start, start + words))
+    assert sum(0 < len(lost) < len(text) for lost, text in zip(gone, split)) > 20
+    found = {(row.doc_id, row.text): row.cut for row in suffix_dedup.drop_repeats(
+        docs.selectExpr("doc_id", "struct(text) AS whole", "text"), 5000, words=words).selectExpr("doc_id", "whole.text", "text AS cut").collect()}
+    for row, text, lost in zip(rows, split, gone):
+        cut = found[row.doc_id, row.text]
+        assert (cut or "").split() == [word for at, word in enumerate(text) if at not in lost]
+        assert lost or cut == row.text
+
+
+def test_pipeline_drops_passages_of_short_words(spark):
+    """Texts made up for the test share 51 words in under 400 bytes, set in different white space."""
+    rnd = random.Random(3)
+    passage = [f"p{rnd.randrange(10_000)}" for _ in range(51)]
+    rows = []
+    for number, space in enumerate([" ", " ", "\n", "  "]):
+        own = [" ".join(f"w{number}x{rnd.randrange(10_000)}" for _ in range(80)) for _ in range(2)]
+        rows.append((number, f"{own[0]} {space.join(passage)} {own[1]}", 0, own))
+    assert len(" ".join(passage)) < 400
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, own array<string>")
+    left = corpus_pipeline.drop_repeats(spark, docs, "").collect()
+    assert len(left) == 4
+    for row in left:
+        assert row.text.split() == " ".join(row.own).split() and row.n_chars == len(row.text)
+
+
 def test_windows_of_a_group_match_across_slices(monkeypatch):
     length, passage = 8, b"abcdefghijklmnop"
     contexts = [bytes([65 + n]) * n + passage[:12] for n in range(7)]  # the passage starts n bytes in
