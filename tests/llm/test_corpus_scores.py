@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakeshore.llm import boosting, quality, toxicity, url_filter
@@ -26,6 +28,17 @@ def counted(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
 
 
+def test_text_statistics_of_a_large_batch_take_little_memory(spark):
+    rnd = random.Random(4)
+    batch = pa.array([prose(rnd, 300) for _ in range(2000)])
+    count = quality.judge(None).func
+    tracemalloc.start()
+    assert len(count(batch)) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 2_500_000 and peak < 40_000_000
+
+
 def test_quality_counts_and_held_out_verdicts(spark):
     rnd = random.Random(2)
     rows = []
