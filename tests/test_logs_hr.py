@@ -155,3 +155,19 @@ def test_startup_buckets_against_python(spark, tables_name):
     written = spark.read.parquet(out).withColumn("folder", F.regexp_extract(F.input_file_name(), "bucket=([^/]+)/", 1))
     assert written.where("folder != bucket").count() == 0
     assert_same_rows(written.select(*expected.columns), expected)
+
+
+def test_startup_buckets_parse_each_line_once(spark, scratch_dir):
+    # Made-up lines: two starts in one minute, a redelivered copy, an empty device and time, no JSON, an event.
+    start = '{{"type": "startup", "mid": {}, "ts": {}}}'
+    lines = [start.format('"a"', 60_000), f"\t{start.format('"b"', 61_500.5)} ", start.format('""', 60_000), start.format('"c"', "null"), "{",
+             "", None, '1700000000000|{"cm": {"mid": "d"}}', start.format('"e"', -1)]
+    rows = [("/landing/applog/x", i, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame([*rows, rows[0]], "file_path string, line_no long, line string")
+    frame.withColumn("received_at", F.timestamp_millis(F.lit(0))).write.parquet(f"{scratch_dir}/landing_lines.parquet")
+    found = logs.startup_time_buckets(spark, scratch_dir, out_dir=f"{scratch_dir}/out")
+    want = [("1969-12-31--2359", 8, "e", -1), ("1970-01-01--0001", 0, "a", 60_000), ("1970-01-01--0001", 1, "b", 61_500)]
+    assert sorted(map(tuple, found.select("bucket", "line_no", "mid", "ts_ms").collect())) == want
+    assert sorted(os.listdir(f"{scratch_dir}/out"))[-2:] == ["bucket=1969-12-31--2359", "bucket=1970-01-01--0001"]
+    # The result comes from stored records, not from the lines again.
+    assert "parseJson" not in found._jdf.queryExecution().optimizedPlan().toString()
