Join repeated spans of many texts at once in op1

Symptom: op1 (repeated passages of documents) used 241 Python CPU seconds per input GB.
Evidence: The slowest stage, with 73 of 260 task seconds on 0.51 GB, turned every span of every text into Python objects and joined the spans text by text.
Fix: The spans of up to 500 texts are laid end to end and joined in one pass over arrays. The results are the same.
Effect: at 0.6 GB of input CPU 1003 -> 730 s, shuffle 5.08 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 7144 -> 4978 s, shuffle 59.08 -> 59.08 GB, spill 0.00 -> 0.00 GB, read 74.84 -> 74.84 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 532 -> 354 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 412 -> 412 MB.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.arrays import RollingHash, mix, text_buffer, text_slices
+from lakeshore.llm.arrays import RollingHash, mix, owners, row_sums, text_buffer, text_slices
 from lakeshore.llm.spans import cut_text, merged
 from lakeshore.llm.storage import join_stored, own_names, stored
 
@@ -26,6 +26,7 @@ GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 GEAR_BYTES = 32  # a byte leaves a 32-bit gear hash after 32 shifts
 PIECE = 1 << 18  # bytes of text worked on at once
 SLICE_RUNS = 2000  # chunks whose windows are hashed or compared at once
+SLICE_TEXTS = 500  # texts whose spans are joined at once
 # Chunks with equal cuts that a single task compares; more are compared by shuffled rows.
 GROUP_RUNS = 10_000
 CHUNKS = "key long, context long, node long, doc_id long, at long, since int, windows int"
@@ -145,16 +146,31 @@ def _compared(length: int):
     return task
 
 
+def _rows_summary(found: pa.Array) -> pa.Array:
+    """The bytes in the spans of each text, its later copies as joined spans, and the documents of their first copies."""
+    counts, spans = found.value_lengths().to_numpy(), found.flatten()
+    since, until, ids = (spans.field(c).to_numpy() for c in ("since", "until", "first_id"))
+    own, later = np.repeat(np.arange(len(found)), counts), spans.field("later").to_numpy(zero_copy_only=False)
+    # Laid end to end with a byte between them, the spans of all texts are joined at once.
+    sizes = np.zeros(len(found), np.int64)
+    np.maximum.at(sizes, own, until + 1)
+    begins = np.append(0, np.cumsum(sizes))
+    placed = np.stack((since, until), axis=1) + begins[own][:, None]
+    every, gone = (merged(some) if len(some) else some for some in (placed, placed[later]))
+    removed = np.searchsorted(gone[:, 0], begins)
+    gone = gone - begins[owners(removed)][:, None]
+    order = np.lexsort((ids[later], own[later]))
+    own, ids = own[later][order], ids[later][order]
+    new = np.append(True, (own[1:] != own[:-1]) | (ids[1:] != ids[:-1]))[:len(own)]
+    return pa.StructArray.from_arrays([
+        pa.array(row_sums(every[:, 1] - every[:, 0], np.searchsorted(every[:, 0], begins))),
+        pa.ListArray.from_arrays(pa.array(removed, pa.int32()), pa.StructArray.from_arrays([pa.array(gone[:, 0]), pa.array(gone[:, 1])], ["since", "until"])),
+        pa.ListArray.from_arrays(pa.array(np.searchsorted(own[new], np.arange(len(found) + 1)), pa.int32()), pa.array(ids[new]))],
+        ["n_repeated", "removed", "first_doc_ids"])
+
+
 def _summary(found: pa.Array) -> pa.Array:
-    out = []
-    for scalar in found:
-        spans = scalar.as_py()
-        later = [s for s in spans if s["later"]]
-        every, gone = (merged(np.array([(s["since"], s["until"]) for s in some])).tolist() if some else [] for some in (spans, later))
-        out.append({"n_repeated": sum(b - a for a, b in every), "removed": [{"since": a, "until": b} for a, b in gone],
-                    "first_doc_ids": sorted({s["first_id"] for s in later})})
-    return pa.array(out, pa.struct([("n_repeated", pa.int64()), ("removed", pa.list_(pa.struct([("since", pa.int64()), ("until", pa.int64())]))),
-                                    ("first_doc_ids", pa.list_(pa.int64()))]))
+    return pa.concat_arrays([_rows_summary(found.slice(at, SLICE_TEXTS)) for at in range(0, max(len(found), 1), SLICE_TEXTS)])
 
 
 def repeated_chunks(docs: DataFrame, shortest: int = 100) -> DataFrame:

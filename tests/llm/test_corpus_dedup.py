@@ -194,6 +194,23 @@ def test_later_copies_match_brute_force(spark, monkeypatch, group):
         assert (row.n_repeated, [list(span) for span in row.removed]) == (repeated[row.doc_id].sum(), edges)
 
 
+@pytest.mark.parametrize("slice_texts", [500, 3])
+def test_spans_of_many_texts_are_joined_apart(monkeypatch, slice_texts):
+    monkeypatch.setattr(substring_dedup, "SLICE_TEXTS", slice_texts)
+    rnd = random.Random(4)
+    spans = [[{"since": (since := rnd.randrange(40)), "until": since + rnd.randint(1, 9), "later": rnd.random() < 0.5,
+               "first_id": rnd.choice([-1, 7, 2**63 - 1])} for _ in range(rnd.randint(0, 6))] for _ in range(40)]
+    kind = pa.list_(pa.struct({"since": pa.int64(), "until": pa.int64(), "later": pa.bool_(), "first_id": pa.int64()}))
+    found = substring_dedup._summary(pa.array([[], *spans], kind).slice(1)).to_pylist()
+    assert len(found) == len(spans)
+    for row, own in zip(found, spans):
+        every, gone = ({byte for span in own if span["later"] or not later for byte in range(span["since"], span["until"])} for later in (False, True))
+        edges = np.flatnonzero(np.diff([byte in gone for byte in range(-1, 50)])).reshape(-1, 2).tolist()
+        assert (row["n_repeated"], [list(span.values()) for span in row["removed"]]) == (len(every), edges)
+        assert row["first_doc_ids"] == sorted({span["first_id"] for span in own if span["later"]})
+    assert len(substring_dedup._summary(pa.array([], kind))) == 0
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert minhash.near_duplicates(empty).count() == suffix_dedup.cut_repeats(empty).count() == 0
