Read the visit log once in category_conversion

Symptom: category_conversion wrote 454 MB and read 603 MB of shuffle on 0.03 GB of input.
Evidence: Every step of the funnel started from the visit log again. Clicks were scanned and shuffled with all their columns twice, and seven more shuffles served the joins of each step with the step before.
Fix: One pass gives the clicks, orders and payments of a session and category. Only the first click and the last payment are kept of each, so a window over the different times of orders replaces the joins. Nothing is broadcast.
Effect: at 1 GB of input CPU 741 -> 474 s, shuffle 4.80 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.32 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 734 -> 537 MB; at 6 GB of input CPU 2904 -> 1922 s, shuffle 28.93 -> 21.76 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 1.93 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 769 -> 436 MB; with hot keys, at 1 GB of input CPU 777 -> 450 s, shuffle 4.78 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 734 -> 537 MB.

@@ -196,22 +196,27 @@ def area_category_grid(visits: DataFrame, cities: DataFrame) -> DataFrame:
 def category_conversion(visits: DataFrame) -> DataFrame:
     """Per clicked category: sessions that click it, then order it, and then pay for it.
 
-    A step counts if it comes at or after the first time of the step before.  Each step keeps one time
-    per session and category, so no session is gathered in one place.
+    A step counts if it comes at or after the first time of the step before.  Only the first click and
+    the last payment of a session and category matter, so they are aggregated before the shuffle; what
+    meets in one place is at most one row for each different time of an order.  The log is read once.
     """
-    clicked = F.col("click_category_id") != -1
-    ordered = ~clicked & (F.col("order_category_ids") != "null")
-    paid = ~clicked & ~ordered & (F.col("pay_category_ids") != "null")
+    clicked = F.col("click_category_id") != NO_ID
+    ordered = ~clicked & (F.col("order_category_ids") != NO_LIST)
+    paid = ~clicked & ~ordered & (F.col("pay_category_ids") != NO_LIST)
+    ids = (F.when(clicked, F.array("click_category_id")).when(ordered, split_ids("order_category_ids"))
+           .otherwise(split_ids("pay_category_ids")))
+    # Orders and payments without a session follow no click.
+    steps = visits.where(clicked | (ordered | paid) & F.col("session_id").isNotNull()).select(
+        "session_id", F.explode(ids).alias("category_id"),
+        *[F.when(step, F.col("event_time")).alias(name) for name, step in (("clicked", clicked), ("ordered", ordered), ("paid", paid))])
     key = ["session_id", "category_id"]
-    first = (visits.where(clicked).groupBy("session_id", F.col("click_category_id").alias("category_id"))
-             .agg(F.min("event_time").alias("clicked")))
-    for step, where, ids in (("ordered", ordered, "order_category_ids"), ("paid", paid, "pay_category_ids")):
-        before = first.columns[-1]
-        actions = (visits.where(where).select("session_id", F.explode(split_ids(ids)).alias("category_id"), F.col("event_time").alias(step))
-                   .distinct())
-        later = (actions.join(first.select(*key, before), key).where(F.col(step) >= F.col(before))
-                 .groupBy(*key).agg(F.min(step).alias(step)))
-        first = first.join(later, key, "left")
-    counts = first.groupBy("category_id").agg(*[F.count(step).alias(step) for step in ("clicked", "ordered", "paid")])
+    times = steps.groupBy(*key, "ordered").agg(F.min("clicked").alias("clicked"), F.max("paid").alias("paid"))
+    whole = Window.partitionBy(*key)
+    sessions = (times.select(*key, "ordered", F.min("clicked").over(whole).alias("clicked"), F.max("paid").over(whole).alias("paid"))
+                .where(F.col("clicked").isNotNull())
+                .groupBy(*key, "clicked", "paid")
+                .agg(F.min(F.when(F.col("ordered") >= F.col("clicked"), F.col("ordered"))).alias("ordered")))
+    counts = sessions.groupBy("category_id").agg(F.count("clicked").alias("clicked"), F.count("ordered").alias("ordered"),
+                                                 F.count_if(F.col("paid") >= F.col("ordered")).alias("paid"))
     return counts.select("*", (F.col("ordered") / F.col("clicked")).alias("order_rate"),
                          F.try_divide("paid", "ordered").alias("pay_rate"))

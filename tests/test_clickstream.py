@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from table_checks import assert_matches_sql, assert_same_rows, tables
 from lakeshore.operators import clickstream as ops
 from lakeshore.plans import clickstream as jobs
@@ -84,3 +87,29 @@ def test_hot_items_spread_their_windows_over_tasks(spark, monkeypatch, capsys):
     tasks = 1 + spark.read.parquet(f"{tables('sf0.01')}/visit_actions.parquet").count() // 1_000
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_matches_sql(found, tables("sf0.01"), jobs.HOT_ITEMS_SQL)
+
+
+def test_category_conversion_reads_the_log_once(spark):
+    rnd = random.Random(3)
+    lists = ["null", "null", None, "", "1", "2,1", " 1 ,x,,3", "1,1"]
+    rows = [(rnd.choice([*"abcdefgh", None]), rnd.choice([-1, -1, -1, None, 1, 2, 4]), rnd.choice(lists), rnd.choice(lists), rnd.randrange(30))
+            for _ in range(300)]
+    steps: dict[str, dict[tuple, list[int]]] = {"click": {}, "order": {}, "pay": {}}
+    for session, click, order, pay, second in [*rows, *rows[:40]]:
+        if click is None or click == -1 and (order is None or order == "null" and pay in (None, "null")):
+            continue
+        kind, ids = ("click", [click]) if click != -1 else ("order", order) if order != "null" else ("pay", pay)
+        for category in ids if kind == "click" else [int(x) for x in ids.split(",") if x.strip().isdigit()]:
+            steps[kind].setdefault((session, category), []).append(second)
+    want = {}
+    for (session, category), clicks in steps["click"].items():
+        orders, pays = (steps[kind].get((session, category), []) if session else [] for kind in ("order", "pay"))
+        ordered = min((x for x in orders if x >= min(clicks)), default=None)
+        paid = ordered is not None and max(pays, default=-1) >= ordered
+        want[category] = [a + b for a, b in zip(want.get(category, [0, 0, 0]), (1, ordered is not None, paid))]
+    visits = spark.createDataFrame([*rows, *rows[:40]], "session_id string, click_category_id long, order_category_ids string, "
+                                   "pay_category_ids string, second long").withColumn("event_time", F.timestamp_seconds("second"))
+    found = ops.category_conversion(visits)
+    assert {row.category_id: [row.clicked, row.ordered, row.paid] for row in found.collect()} == want
+    assert any(paid for *_, paid in want.values())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
