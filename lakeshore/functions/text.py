Trim JSON lines at their ends only, for startup_time_buckets and other log jobs

Symptom: With its records stored once, startup_time_buckets still used 1769 JVM CPU seconds per input GB.
Evidence: The stage that parses the lines took 9 JVM CPU seconds. Each parse trimmed the line with a regular expression three times, which tries every character; in a test on one core, this trim was half of the stage's work.
Fix: json_object uses Spark's trim with the same white space. Its results are the same for every such character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 452 s, shuffle 0.74 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2393 -> 858 s, shuffle 4.44 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.91 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 776 -> 522 s, shuffle 0.74 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -10,6 +10,9 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # Separator pattern of the word counts: every character that is not an ASCII letter, digit or
 # underscore splits words, so non-ASCII letters separate words too.
 NON_WORD_PATTERN = r"[^A-Za-z0-9_]+"
+# White space of any kind: the characters that the pattern [\s\p{Z}] matches.
+WHITE_SPACE = ("\t\n\x0b\f\r \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(c) -> Column:
@@ -35,8 +38,11 @@ def braced(c) -> Column:
 
 
 def json_object(c) -> Column:
-    """Parse text holding a single JSON object into a VARIANT; anything else gives null."""
-    t = strip_ws(c)
+    """Parse text holding a single JSON object into a VARIANT; anything else gives null.
+
+    Only the ends of the text are looked at for white space: a pattern would try every character.
+    """
+    t = F.trim(_c(c), F.lit(WHITE_SPACE))
     return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_matches_sql, assert_same_rows, tables
+from lakeshore.functions.text import braced, json_object, strip_ws
 from lakeshore.plans import hr, logs
 
 SQL_CASES = [
@@ -171,3 +172,15 @@ def test_startup_buckets_parse_each_line_once(spark, scratch_dir):
     assert sorted(os.listdir(f"{scratch_dir}/out"))[-2:] == ["bucket=1969-12-31--2359", "bucket=1970-01-01--0001"]
     # The result comes from stored records, not from the lines again.
     assert "parseJson" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_json_objects_may_have_any_white_space_around(spark):
+    around = [chr(code) for code in range(1, 0x10000) if not 0xD800 <= code < 0xE000]
+    texts = [text for c in around for text in (c + "{}" + c, "{} " + c)] + ["", " ", "{", "}", " {} {} ", None]
+    frame = spark.createDataFrame(pd.DataFrame({"line": texts}), "line string")
+    stripped = braced("line") & F.try_parse_json(strip_ws("line")).isNotNull()
+    parsed = frame.select(json_object("line").isNotNull().alias("parsed"), F.coalesce(stripped, F.lit(False)).alias("stripped"))
+    assert parsed.where("parsed").count() > 40
+    assert parsed.where("parsed != stripped").count() == 0
+    # A pattern would try every character of a line.
+    assert "regexp" not in frame.select(json_object("line").isNull())._jdf.queryExecution().optimizedPlan().toString()
